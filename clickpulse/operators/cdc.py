@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import micros_to_ts, millis_to_ts, money
 
-VERSION = F.struct(F.col("ts_ms"), F.col("kafka_offset"))
+
+
+def _version() -> Column:
+    """Order of change versions: change time, then arrival offset."""
+    return F.struct(F.col("ts_ms"), F.col("kafka_offset"))
 
 
 def latest_by_key(changes: DataFrame, key: Column | str = "msg_key",
@@ -31,7 +35,7 @@ def latest_by_key(changes: DataFrame, key: Column | str = "msg_key",
     key_col = F.col(key) if isinstance(key, str) else key
     latest = (changes.filter(F.col("op").isNotNull())
               .groupBy(key_col.alias("_key"))
-              .agg(F.max_by(F.struct("op", "after"), VERSION).alias("_v")))
+              .agg(F.max_by(F.struct("op", "after"), _version()).alias("_v")))
     if not keep_deletes:
         latest = latest.filter(F.col("_v.op") != "d")
     return latest.select("_v.after.*", F.col("_v.op").alias("op"))
@@ -68,7 +72,7 @@ def users_dim(changes: DataFrame) -> DataFrame:
         F.col("op").isin("c", "u", "r") & (F.length(a.user_id) > 0)
         & a.gender.isin("M", "F") & a.age.between(1, 120))
     return (cand.groupBy(a.user_id.alias("user_id"))
-            .agg(F.max_by(F.struct(a.gender.alias("gender"), a.age.alias("age")), VERSION).alias("v"))
+            .agg(F.max_by(F.struct(a.gender.alias("gender"), a.age.alias("age")), _version()).alias("v"))
             .select("user_id", "v.gender", "v.age"))
 
 
@@ -77,7 +81,7 @@ def sessions_dim(changes: DataFrame) -> DataFrame:
     a = F.col("after")
     cand = changes.filter(F.col("op").isin("c", "u", "r") & (F.length(a.session_id) > 0))
     return (cand.groupBy(a.session_id.alias("session_id"))
-            .agg(F.max_by(a.user_id, VERSION).alias("session_user_id")))
+            .agg(F.max_by(a.user_id, _version()).alias("session_user_id")))
 
 
 def current_orders(changes: DataFrame) -> DataFrame:

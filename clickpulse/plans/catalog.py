@@ -1,14 +1,28 @@
-"""Name -> job lookup for the command line and the test suite."""
+"""Name -> job lookup for the command line and the test suite.
+
+Every public function of a plans module is a job of (spark, data_dir).
+"""
 
 from __future__ import annotations
 
+import inspect
 from importlib import resources
 
-from clickpulse.plans import reports
+from clickpulse.plans import reports, shop
+
+MODULES = [reports, shop]
+
+
+def _jobs() -> dict:
+    out = {}
+    for mod in MODULES:
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            if fn.__module__ == mod.__name__ and not name.startswith("_"):
+                out[name] = fn
+    return out
+
 
-JOBS = {
-    "funnel_counts": reports.funnel_counts,
-}
+JOBS = _jobs()
 
 
 def reference_sql(name: str) -> str | None:
