@@ -8,9 +8,9 @@ from __future__ import annotations
 import inspect
 from importlib import resources
 
-from clickpulse.plans import reports, shop
+from clickpulse.plans import behaviour, reports, shop
 
-MODULES = [reports, shop]
+MODULES = [behaviour, reports, shop]
 
 
 def _jobs() -> dict:
