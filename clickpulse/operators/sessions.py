@@ -117,13 +117,18 @@ def enrich(facts: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame
 
 
 def behaviour_facts(clean_events: DataFrame, sessions: DataFrame, users: DataFrame,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """The behaviour fact from clean events (with event ids) and the two dimensions."""
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                    extra_columns: list[str] | None = None) -> DataFrame:
+    """The behaviour fact from clean events (with event ids) and the two dimensions.
+
+    ``extra_columns`` of the clean events (such as ``query_params``) are carried along.
+    """
+    extra = list(extra_columns or [])
     ev = clean_events.select("session_id", "event_id", F.col("user_id").alias("log_user_id"),
                              "endpoint", "event_time", "request_time", "search_keyword",
-                             "product_id")
+                             "product_id", *extra)
     seq = sequence_events(ev, bucket_seconds).withColumnRenamed("endpoint", "current_state")
-    return enrich(seq, sessions, users).select(*FACT_COLUMNS)
+    return enrich(seq, sessions, users).select(*FACT_COLUMNS, *extra)
 
 
 def session_state_rollup(facts: DataFrame) -> DataFrame:
