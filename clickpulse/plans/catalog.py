@@ -8,9 +8,9 @@ from __future__ import annotations
 import inspect
 from importlib import resources
 
-from clickpulse.plans import behaviour, modeling, reports, shop
+from clickpulse.plans import behaviour, marts, modeling, reports, shop
 
-MODULES = [behaviour, modeling, reports, shop]
+MODULES = [behaviour, marts, modeling, reports, shop]
 
 
 def _jobs() -> dict:
