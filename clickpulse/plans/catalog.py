@@ -8,9 +8,9 @@ from __future__ import annotations
 import inspect
 from importlib import resources
 
-from clickpulse.plans import behaviour, marts, modeling, reports, shop
+from clickpulse.plans import behaviour, lake, marts, modeling, reports, shop, trips
 
-MODULES = [behaviour, marts, modeling, reports, shop]
+MODULES = [behaviour, lake, marts, modeling, reports, shop, trips]
 
 
 def _jobs() -> dict:

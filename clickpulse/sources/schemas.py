@@ -68,10 +68,11 @@ def change_envelope(table: str) -> T.StructType:
                    ("op", S), ("ts_ms", L))
 
 
-def envelope_without_offset(table: str) -> T.StructType:
-    """Envelope as landed in the JSON lake (the offset is broker metadata)."""
+def landed_envelope(table: str) -> T.StructType:
+    """Change event as landed in the JSON lake: row images, op and change time
+    (offset and key are broker metadata)."""
     image = ROW_IMAGES[table]
-    return _struct(("msg_key", S), ("before", image), ("after", image), ("op", S), ("ts_ms", L))
+    return _struct(("before", image), ("after", image), ("op", S), ("ts_ms", L))
 
 
 TABLE_SCHEMAS = {
