@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def depth_scores(facts: DataFrame, labels: DataFrame, cap: int = 20,
-                 cut: float = 0.5) -> DataFrame:
-    """Simple session scores: min(max depth, cap) / cap, predicted 1 at ``cut`` or above."""
-    depth = facts.groupBy("session_id").agg(F.max("page_depth").alias("_d"))
-    s = labels.join(depth, "session_id").withColumn(
-        "score", F.least(F.col("_d"), F.lit(cap)).cast("double") / F.lit(float(cap)))
+def depth_scores(facts: DataFrame, cap: int = 20, cut: float = 0.5) -> DataFrame:
+    """Simple session scores with the session label, from one aggregate over the facts.
+
+    Label: 1 if any normalized current or next state is terminal. Score:
+    min(max depth, cap) / cap, predicted 1 at ``cut`` or above.
+    """
+    from clickpulse.operators.features import normalized
+    s = normalized(facts).groupBy("session_id").agg(
+        F.max(F.col("is_terminal").cast("int")).alias("label"), F.max("page_depth").alias("_d"))
+    s = s.withColumn("score", F.least(F.col("_d"), F.lit(cap)).cast("double") / F.lit(float(cap)))
     return s.withColumn("prediction", (F.col("score") >= cut).cast("int")).drop("_d")
 
 
@@ -84,13 +88,15 @@ def tune_threshold(spark: SparkSession, scored: DataFrame, low: int = 20, high:
     b = scored.select(F.greatest(idx, F.lit(-1)).alias("b"), "label")
     per_b = b.groupBy("b").agg(F.count_if(F.col("label") == 1).alias("pos"),
                                F.count_if(F.col("label") != 1).alias("neg"))
-    totals = per_b.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    grid = spark.range(0, steps + 1).select(F.col("id").cast("int").alias("i"))
+    # Grid index -1 holds scores below the lowest cut; totals come from the grid rows.
+    grid = spark.range(-1, steps + 1).select(F.col("id").cast("int").alias("i"))
     g = grid.join(per_b, grid["i"] == per_b["b"], "left").na.fill(0, ["pos", "neg"])
     suffix = Window.orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding,
+                                                          Window.unboundedFollowing)
     g = (g.withColumn("tp", F.sum("pos").over(suffix)).withColumn("fp", F.sum("neg").over(suffix))
-         .withColumn("P", F.lit(totals.select("P").scalar()))
-         .withColumn("N", F.lit(totals.select("N").scalar())))
+         .withColumn("P", F.sum("pos").over(whole)).withColumn("N", F.sum("neg").over(whole))
+         .filter(F.col("i") >= 0))
     g = g.withColumn("macro_f1", macro_f1_from_counts(
         F.col("tp"), F.col("fp"), F.col("P") - F.col("tp"), F.col("N") - F.col("fp")))
     best = g.orderBy(F.col("macro_f1").desc(), F.col("i").asc()).limit(1)

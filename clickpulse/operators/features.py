@@ -67,10 +67,20 @@ def session_prefix(facts: DataFrame, k: int = 5) -> DataFrame:
     and the previous row's original time (its own on the first row). Sessions
     shorter than k get pad rows repeating the last row's time and depth.
     """
+    # Only the first k rows of a session take part, so a per-session window
+    # here sorts at most k rows.
     n = normalized(facts).filter(F.col("page_depth") <= k)
-    d = event_deltas(facts.filter(F.col("page_depth") <= k))
-    rows = n.join(d, ["session_id", "event_id"])
-    rows = previous_row(rows, ["event_time"], prefix="o_")
+    w = Window.partitionBy("session_id").orderBy("page_depth")
+
+    def step(c: str) -> Column:
+        return F.greatest(F.col(c) - F.coalesce(F.lag(c).over(w), F.lit(0)), F.lit(0))
+
+    rows = n.select(
+        "session_id", "page_depth", "current_state", "next_state", "event_time", "is_terminal",
+        F.lag("event_time").over(w).alias("o_event_time"),
+        F.coalesce((F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(w)))
+                   / F.lit(1e6), F.lit(0.0)).cast("double").alias("gap_sec"),
+        step("search_count").alias("search_step"), step("cart_item_count").alias("cart_step"))
     term = F.col("is_terminal")
     real = rows.select(
         "session_id", F.col("page_depth").cast("int").alias("pos"),

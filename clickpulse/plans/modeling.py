@@ -90,8 +90,7 @@ def labelled_sessions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, d: str) -> DataFrame:
-    f = _facts(spark, d)
-    return EV.depth_scores(f, FE.session_labels(f))
+    return EV.depth_scores(_facts(spark, d))
 
 
 def confusion_matrix(spark: SparkSession, d: str) -> DataFrame:
