@@ -266,3 +266,105 @@ def labelled_sessions(features: DataFrame, demographics: DataFrame) -> DataFrame
     labels = demographics.filter(F.col("gender").isNotNull()) \
         .select("session_id", F.col("gender").alias("label"))
     return labels.join(features, "session_id")
+
+
+def scale_features(df: DataFrame, cols: list[str], key: str = "session_id",
+                   method: str = "standard") -> DataFrame:
+    """Replace each column by (x - centre) / spread, as doubles; NULL stays NULL.
+
+    ``standard``: mean and sample standard deviation (0 where it is 0).
+    ``robust``: median and interquartile range from approximate quantiles.
+    """
+    if method == "standard":
+        stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
+                       *[F.stddev_samp(c).alias(f"s_{c}") for c in cols])
+    elif method == "robust":
+        stats = df.agg(*[F.percentile_approx(c, 0.5).alias(f"m_{c}") for c in cols],
+                       *[(F.percentile_approx(c, 0.75) - F.percentile_approx(c, 0.25)).alias(f"s_{c}")
+                         for c in cols])
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    out = [F.col(key)]
+    for c in cols:
+        m, s = stats.select(f"m_{c}").scalar(), stats.select(f"s_{c}").scalar()
+        z = F.when(F.col(c).isNull(), F.lit(None).cast("double")) \
+            .when(F.coalesce(s, F.lit(0.0)) == 0, F.lit(0.0)) \
+            .otherwise((F.col(c).cast("double") - m) / s)
+        out.append(z.alias(c))
+    return df.select(*out)
+
+
+def _has(col: str, text: str) -> Column:
+    return F.col(col).contains(text)
+
+
+def session_features(prefix: DataFrame, bigrams: DataFrame, k: int = 50) -> DataFrame:
+    """Drop-off features per session from its first-K frame (``session_prefix`` rows).
+
+    38 timing, depth, search, cart, time-of-day, entropy and flag features, and
+    one count per top bigram (``bg_0`` ...). Frames have at most K rows, so the
+    per-session window and collected state lists are bounded by K.
+    """
+    w = Window.partitionBy("session_id").orderBy("pos")
+    p = (prefix.withColumn("_prev_depth", F.lag("page_depth").over(w))
+         .withColumn("_next", F.lead("current_state").over(w))
+         .withColumn("_t0", F.first("event_time").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                        Window.unboundedFollowing)))
+         .withColumn("_from_start", (F.unix_micros("event_time") - F.unix_micros("_t0")) / F.lit(1e6))
+         .withColumn("_rev", F.row_number().over(Window.partitionBy("session_id")
+                                                 .orderBy(F.col("pos").desc()))))
+    n = F.count(F.lit(1))
+    dur = (F.unix_micros(F.max_by("event_time", "pos")) - F.unix_micros(F.min_by("event_time", "pos"))) / F.lit(1e6)
+    first_depth, last_depth = F.min_by("page_depth", "pos"), F.max_by("page_depth", "pos")
+    searches, adds = F.sum("search_step"), F.sum("cart_step")
+
+    def first_time(text: str) -> Column:
+        return F.coalesce(F.min(F.when(_has("current_state", text), F.col("_from_start"))), F.lit(-1.0))
+
+    def last5(text: str) -> Column:
+        return F.max(F.when((F.col("_rev") <= 5) & _has("current_state", text), 1).otherwise(0))
+
+    def hit(text: str) -> Column:
+        return F.max(F.when(_has("current_state", text), 1).otherwise(0))
+
+    start_state, last_state = F.min_by("current_state", "pos"), F.max_by("current_state", "pos")
+    flags = []
+    for name, text in [("root", None), ("search", "/search"), ("products", "/products"),
+                       ("cart", "/cart"), ("checkout", "/checkout")]:
+        for where, st in (("start", start_state), ("last", last_state)):
+            cond = (st == "/") if text is None else st.contains(text)
+            flags.append(cond.cast("int").alias(f"{where}_is_{name}"))
+    base = p.groupBy("session_id").agg(
+        n.alias("n_events"), dur.alias("session_duration_sec"),
+        (n / F.greatest(dur / F.lit(60.0), F.lit(1e-9))).alias("events_per_min"),
+        F.avg("gap_sec").alias("gap_mean"), F.stddev_pop("gap_sec").alias("gap_std"),
+        F.percentile("gap_sec", 0.95).alias("gap_p95"),
+        F.max("page_depth").alias("page_depth_max"),
+        ((last_depth - first_depth) / F.greatest(n - 1, F.lit(1))).alias("page_depth_slope"),
+        F.count_if(F.col("page_depth") < F.col("_prev_depth")).alias("depth_backtracks"),
+        searches.alias("search_delta_sum"), (searches / n).alias("search_rate"),
+        adds.alias("cart_adds"), F.count_if(F.col("cart_step") > 0).alias("cart_touch_count"),
+        (adds / n).alias("cart_adds_per_event"), ((searches + 1) / (adds + 1)).alias("search_to_cart_ratio"),
+        F.hour(F.min_by("event_time", "pos")).alias("first_event_hour"),
+        F.dayofweek(F.min_by("event_time", "pos")).isin(1, 7).cast("int").alias("is_weekend"),
+        first_time("/search").alias("time_to_first_search"), first_time("/cart").alias("time_to_first_cart"),
+        last5("/search").alias("last5_has_search"), last5("/cart").alias("last5_has_cart"),
+        last5("/checkout").alias("last5_has_checkout"),
+        F.countDistinct("current_state").alias("unique_states"),
+        *flags,
+        hit("/search").alias("hit_search"), hit("/products").alias("hit_products"),
+        hit("/cart").alias("hit_cart"), hit("/checkout").alias("hit_checkout"))
+    counts = p.groupBy("session_id", "current_state").agg(n.alias("_c")) \
+        .join(base.select("session_id", "n_events"), "session_id")
+    entropy = counts.groupBy("session_id").agg(
+        (-F.sum((F.col("_c") / F.col("n_events")) * F.log(F.col("_c") / F.col("n_events") + F.lit(1e-12))))
+        .alias("entropy_state"))
+    top = F.broadcast(bigrams.select((F.col("rank") - 1).alias("_b"),
+                                     F.col("first_state").alias("current_state"),
+                                     F.col("second_state").alias("_next")))
+    bg = (p.join(top, ["current_state", "_next"]).groupBy("session_id")
+          .pivot("_b", list(range(k))).agg(n))
+    bg = bg.select("session_id", *[F.coalesce(F.col(str(i)), F.lit(0)).alias(f"bg_{i}")
+                                   for i in range(k)])
+    out = base.join(entropy, "session_id").join(bg, "session_id", "left")
+    return out.na.fill(0, [f"bg_{i}" for i in range(k)])

@@ -8,9 +8,9 @@ from __future__ import annotations
 import inspect
 from importlib import resources
 
-from clickpulse.plans import behaviour, incremental, lake, marts, modeling, reports, shop, trips
+from clickpulse.plans import behaviour, incremental, lake, marts, modeling, models, reports, shop, trips
 
-MODULES = [behaviour, incremental, lake, marts, modeling, reports, shop, trips]
+MODULES = [behaviour, incremental, lake, marts, modeling, models, reports, shop, trips]
 
 
 def _jobs() -> dict:
