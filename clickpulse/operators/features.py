@@ -284,12 +284,14 @@ def scale_features(df: DataFrame, cols: list[str], key: str = "session_id",
                          for c in cols])
     else:
         raise ValueError(f"unknown method {method!r}")
+    row = stats.first()
     out = [F.col(key)]
     for c in cols:
-        m, s = stats.select(f"m_{c}").scalar(), stats.select(f"s_{c}").scalar()
-        z = F.when(F.col(c).isNull(), F.lit(None).cast("double")) \
-            .when(F.coalesce(s, F.lit(0.0)) == 0, F.lit(0.0)) \
-            .otherwise((F.col(c).cast("double") - m) / s)
+        m, s = row[f"m_{c}"], row[f"s_{c}"]
+        if not s:
+            z = F.when(F.col(c).isNull(), F.lit(None).cast("double")).otherwise(F.lit(0.0))
+        else:
+            z = (F.col(c).cast("double") - F.lit(m)) / F.lit(s)
         out.append(z.alias(c))
     return df.select(*out)
 

@@ -17,7 +17,7 @@ from clickpulse.operators import models as MO
 from clickpulse.operators import sampling as SA
 from clickpulse.operators import trips as TR
 from clickpulse.plans import modeling as MD
-from clickpulse.session import run_folder
+from clickpulse.session import materialize, run_folder
 from clickpulse.sources.tables import read_table
 
 PRELOGIN = ["n_events", "search_count_sum", "cart_item_count_sum", "page_depth_mean",
@@ -42,7 +42,7 @@ def _dropoff_rows(spark: SparkSession, d: str, k: int) -> tuple[DataFrame, list[
     split = SA.split_by_key(labels, "session_id", 0.2, 42, by=["label"])
     cols = [c for c in feats.columns if c != "session_id"]
     rows = MO.numeric_inputs(feats.join(split, "session_id"), cols)
-    return rows, cols
+    return materialize(rows), cols
 
 
 def train_dropoff(spark: SparkSession, d: str, k: int = 5, max_iter: int = 1200) -> DataFrame:
@@ -66,7 +66,7 @@ def _gender_rows(spark: SparkSession, d: str) -> tuple[DataFrame, list[str]]:
         .select("session_id", F.col("gender").alias("label"))
     cols = [c for c in feats.columns if c != "session_id"]
     rows = MO.numeric_inputs(feats.join(demo, "session_id"), cols)
-    return SA.split_by_key(rows, "session_id", 0.2, 42, by=["label"]), cols
+    return materialize(SA.split_by_key(rows, "session_id", 0.2, 42, by=["label"])), cols
 
 
 def _fit_gender(spark: SparkSession, d: str, method: str = "isotonic"):
@@ -128,7 +128,7 @@ def train_next_state(spark: SparkSession, d: str) -> DataFrame:
                                                         "last_action_elapsed")],
                     F.col("label").cast("double")))
     split = SA.split_by_key(FE.session_labels(f).select("session_id"), "session_id", 0.2, 42)
-    rows = rows.join(split, "session_id")
+    rows = materialize(rows.join(split, "session_id"))
     train = MO.with_class_weights(rows.filter(~F.col("is_test")))
     model = MO.next_state_pipeline().fit(train)
     scored = model.transform(rows.filter(F.col("is_test")))
@@ -153,7 +153,7 @@ def train_fare(spark: SparkSession, d: str) -> DataFrame:
     t = trips.filter(ok)
     rows = t.join(TR.trip_features(t).drop("hour", "am_pm", "weekday"), "key")
     rows = MO.numeric_inputs(rows, FARE_FEATURES)
-    rows = SA.ordered_split(rows, "key", 0.2)
+    rows = materialize(SA.ordered_split(rows, "key", 0.2))
     model = MO.fare_pipeline(FARE_FEATURES).fit(rows.filter(~F.col("is_test")))
     return (model.transform(rows.filter(F.col("is_test")))
             .select("key", "fare_amount", F.col("prediction").alias("predicted_fare")))
@@ -165,7 +165,7 @@ def train_vector_classifier(spark: SparkSession, d: str) -> DataFrame:
     dim = e.select(F.max(F.size("embedding"))).first()[0]
     e = e.filter(F.size("embedding") == dim).withColumn("features", array_to_vector("embedding")) \
         .withColumn("label", F.col("label").cast("double"))
-    rows = SA.split_by_key(e, "vec_id", 0.2, 42)
+    rows = materialize(SA.split_by_key(e, "vec_id", 0.2, 42))
     classes = int(e.agg(F.max("label")).first()[0]) + 1
     model = MO.vector_classifier_pipeline(dim, max(classes, 10)).fit(rows.filter(~F.col("is_test")))
     return (model.transform(rows.filter(F.col("is_test")))

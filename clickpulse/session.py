@@ -72,3 +72,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back.
+
+    Iterative jobs (model fits, repeated scoring) then re-read stored rows
+    instead of recomputing the whole lineage on every pass, and a lost
+    executor costs a re-read rather than a re-run of the upstream plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
