@@ -370,3 +370,37 @@ def session_features(prefix: DataFrame, bigrams: DataFrame, k: int = 50) -> Data
                                    for i in range(k)])
     out = base.join(entropy, "session_id").join(bg, "session_id", "left")
     return out.na.fill(0, [f"bg_{i}" for i in range(k)])
+
+
+def revisit_features(facts: DataFrame) -> DataFrame:
+    """Per-step revisit features from the third to the next-to-last event of a session.
+
+    For a session of L events and a kept row at zero-based position i
+    (2 <= i <= L-2) in ``page_depth`` order:
+    ``repeat_prev`` state equals the previous state; ``prev_repeat_prev2`` the
+    previous state equals the one before it; ``position_ratio`` i / max(1, L-1);
+    ``seen_before`` the state occurred at an earlier kept row; ``visit_ratio``
+    min(1, visits so far including this one / L); ``since_last_ratio``
+    (i - position of the last earlier visit) / L, or 1 without one. Visits are
+    counted over the kept rows only. Previous states come from self-joins on
+    position and visits from a window per (session, state), so no session is
+    collected into one array.
+    """
+    n = normalized(facts).select("session_id", "event_id", "page_depth", "current_state")
+    lengths = n.groupBy("session_id").agg(F.count(F.lit(1)).alias("_len"))
+    back = previous_row(previous_row(n, ["current_state"], 1, "p1_"), ["current_state"], 2, "p2_")
+    rows = back.join(lengths, "session_id").withColumn("_i", F.col("page_depth") - 1) \
+        .filter((F.col("_i") >= 2) & (F.col("_i") <= F.col("_len") - 2))
+    visits = Window.partitionBy("session_id", "current_state").orderBy("page_depth")
+    rows = rows.withColumn("_seen", F.row_number().over(visits)) \
+        .withColumn("_last", F.lag("_i").over(visits))
+    length = F.col("_len").cast("double")
+    return rows.select(
+        "session_id", "event_id", "page_depth", "current_state",
+        (F.col("current_state") == F.col("p1_current_state")).cast("int").alias("repeat_prev"),
+        (F.col("p1_current_state") == F.col("p2_current_state")).cast("int").alias("prev_repeat_prev2"),
+        (F.col("_i") / F.greatest(F.col("_len") - 1, F.lit(1))).alias("position_ratio"),
+        F.col("_last").isNotNull().cast("int").alias("seen_before"),
+        F.least(F.lit(1.0), F.col("_seen") / length).alias("visit_ratio"),
+        F.when(F.col("_last").isNull(), F.lit(1.0))
+        .otherwise((F.col("_i") - F.col("_last")) / length).alias("since_last_ratio"))

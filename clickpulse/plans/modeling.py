@@ -76,6 +76,11 @@ def _prelogin_with_categories(spark: SparkSession, d: str) -> DataFrame:
     return _categorized(spark, d, FE.prelogin_rows(f))
 
 
+def revisit_features(spark: SparkSession, d: str) -> DataFrame:
+    """Revisit and position ratios of every session's middle events."""
+    return FE.revisit_features(_facts(spark, d))
+
+
 def prelogin_features(spark: SparkSession, d: str) -> DataFrame:
     return FE.prelogin_features(_prelogin_with_categories(spark, d))
 
