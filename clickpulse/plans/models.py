@@ -45,6 +45,15 @@ def _dropoff_rows(spark: SparkSession, d: str, k: int) -> tuple[DataFrame, list[
     return materialize(rows), cols
 
 
+def oversample_smote(spark: SparkSession, d: str, prefix: int = 5, neighbours: int = 5,
+                     seed: int = 42) -> DataFrame:
+    """Training sessions' early-session features plus synthetic minority rows
+    interpolated towards one of each row's nearest minority rows."""
+    rows, cols = _dropoff_rows(spark, d, prefix)
+    train = rows.filter(~F.col("is_test"))
+    return SA.smote(train, cols, k=neighbours, seed=seed)
+
+
 def train_dropoff(spark: SparkSession, d: str, k: int = 5, max_iter: int = 1200) -> DataFrame:
     """Class-weighted boosted trees on early-session features; scores held-out sessions."""
     rows, cols = _dropoff_rows(spark, d, k)
