@@ -69,11 +69,22 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
     return path
 
 
+def local_path(path: str) -> str | None:
+    """The file-system path of a local or ``file:`` location, else None."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    head = path.split("/", 1)[0]
+    return None if ":" in head else path
+
+
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and read it back.
 
