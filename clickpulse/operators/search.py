@@ -63,3 +63,43 @@ def keyword_category_map(keywords: DataFrame, products: DataFrame, first_hits: i
     best = per_cat.groupBy("keyword").agg(
         F.max_by("category", F.struct(F.col("n"), -F.col("first_pos"))).alias("category"))
     return keywords.join(best, "keyword", "left").select("keyword", "category")
+
+
+# Labels that end a category value on a product page, in the order they are cut at.
+CATEGORY_STOP_LABELS = ["Average Rating:", "Reviews:", "Price:", "ID:", "Name:", "[Home]"]
+
+
+def page_text(html: str = "html") -> F.Column:
+    """Visible text of an HTML page, one stripped piece per line: script and style
+    bodies dropped, tags as line breaks, common entities decoded."""
+    t = F.regexp_replace(F.col(html), r"(?is)<(script|style)\b.*?</\1\s*>", "\n")
+    t = F.regexp_replace(t, r"(?s)<!--.*?-->", "\n")
+    t = F.regexp_replace(t, r"<[^>]*>", "\n")
+    for ent, ch in [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
+                    ("&amp;", "&")]:
+        t = F.replace(t, F.lit(ent), F.lit(ch))
+    lines = F.transform(F.split(t, "\n"), lambda x: F.trim(x))
+    return F.array_join(F.filter(lines, lambda x: x != ""), "\n")
+
+
+def extract_page_fields(pages: DataFrame, max_products: int = 5) -> DataFrame:
+    """Category and linked product ids of stored product and search pages.
+
+    ``category``: the rest of the first line after ``Category:`` (any case),
+    cut before the first stop label, trimmed; NULL if absent or empty.
+    ``product_ids``: the first ``max_products`` distinct ids of
+    ``/product?id=N`` links, taken from anchor hrefs, or from anywhere in the
+    page when no anchor has one.
+    """
+    text = page_text("html")
+    raw = F.regexp_extract(text, r"(?i)Category\s*:\s*([^\n]+)", 1)
+    cut = raw
+    for stop in CATEGORY_STOP_LABELS:
+        cut = F.when(F.instr(cut, stop) > 0, F.substring_index(cut, stop, 1)).otherwise(cut)
+    category = F.when(F.trim(cut) != "", F.trim(cut))
+    in_links = F.regexp_extract_all(F.col("html"), F.lit(r"(?i)<a\b[^>]*href\s*=\s*[\"']?[^\"'>]*?/product\?id=(\d+)"), F.lit(1))
+    anywhere = F.regexp_extract_all(F.col("html"), F.lit(r"(?i)/product\?id=(\d+)"), F.lit(1))
+    ids = F.when(F.size(in_links) > 0, in_links).otherwise(anywhere)
+    ids = F.slice(F.array_distinct(F.transform(ids, lambda x: x.cast("bigint"))), 1, max_products)
+    return pages.select("page_id", "url", category.alias("category"),
+                        F.coalesce(ids, F.array().cast("array<bigint>")).alias("product_ids"))

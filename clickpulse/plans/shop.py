@@ -172,3 +172,9 @@ def daily_signups(spark: SparkSession, d: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, d: str) -> DataFrame:
     return A.user_segments(I.users(spark, d))
+
+
+def extract_page_fields(spark: SparkSession, d: str) -> DataFrame:
+    """Category and first linked product ids of every stored page."""
+    from clickpulse.sources.tables import read_table
+    return K.extract_page_fields(read_table(spark, d, "pages"))
