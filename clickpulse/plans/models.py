@@ -143,7 +143,7 @@ def train_next_state(spark: SparkSession, d: str) -> DataFrame:
     scored = model.transform(rows.filter(F.col("is_test")))
     names = vocab.select(F.col("state_id").cast("double").alias("prediction"),
                          F.col("state").alias("predicted_state"))
-    return (scored.join(F.broadcast(names), "prediction", "left")
+    return (scored.join(names, "prediction", "left")
             .select("session_id", "event_id", "predicted_state",
                     F.array_max(vector_to_array("probability")).alias("probability")))
 
