@@ -240,8 +240,10 @@ def prelogin_features(pre: DataFrame) -> DataFrame:
         F.sum("cart_item_count").cast("bigint").alias("cart_item_count_sum"),
         F.avg("page_depth").alias("page_depth_mean"),
         F.avg("last_action_elapsed").alias("last_elapsed_mean"),
-        F.countDistinct("current_state").alias("unique_pages"),
-        F.countDistinct("category").alias("unique_categories"),
+        # Distinct pages and categories per session are bounded by the endpoint and
+        # category vocabularies; sets avoid the row expansion of two distinct counts.
+        F.size(F.collect_set("current_state")).cast("bigint").alias("unique_pages"),
+        F.size(F.collect_set("category")).cast("bigint").alias("unique_categories"),
         F.hour(first).alias("start_hour"),
         F.weekday(first).alias("start_weekday"))
 
