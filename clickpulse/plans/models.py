@@ -138,14 +138,14 @@ def train_next_state(spark: SparkSession, d: str) -> DataFrame:
                     F.col("label").cast("double")))
     split = SA.split_by_key(FE.session_labels(f).select("session_id"), "session_id", 0.2, 42)
     rows = materialize(rows.join(split, "session_id"))
-    train = MO.with_class_weights(rows.filter(~F.col("is_test")))
+    train = MO.with_class_weights(rows.filter(~F.col("is_test")), cap=1.5)
     model = MO.next_state_pipeline().fit(train)
-    scored = model.transform(rows.filter(F.col("is_test")))
+    scored = MO.unweighted_prediction(model.transform(rows.filter(F.col("is_test"))), train,
+                                      model.stages[-1].numClasses)
     names = vocab.select(F.col("state_id").cast("double").alias("prediction"),
                          F.col("state").alias("predicted_state"))
     return (scored.join(names, "prediction", "left")
-            .select("session_id", "event_id", "predicted_state",
-                    F.array_max(vector_to_array("probability")).alias("probability")))
+            .select("session_id", "event_id", "predicted_state", "probability"))
 
 
 FARE_FEATURES = ["distance_km", "hour_code", "am_pm_code", "weekday_code", "pickup_longitude",
