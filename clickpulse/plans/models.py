@@ -60,7 +60,7 @@ def train_dropoff(spark: SparkSession, d: str, k: int = 5, max_iter: int = 1200)
     train = rows.filter(~F.col("is_test"))
     train = MO.with_class_weights(train, cap=1.5).withColumn(
         "is_valid", F.pmod(F.xxhash64(F.lit(7), "session_id"), F.lit(100)) < 15)
-    model = MO.gbt_classifier_pipeline(cols, max_iter=max_iter).fit(train)
+    model = MO.fit_gbt_early_stopped(train, cols, max_iter=max_iter)
     scored = MO.positive_probability(model.transform(rows.filter(F.col("is_test"))), "probability")
     threshold = 0.5
     MO.save_with_metadata(model, run_folder(spark, "dropoff_model"), cols, threshold)
