@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bpe, packing, rule_ledger, secret_scan, token_counts, token_files
+from clickpulse.llm import bpe, ngram_join, packing, page_text, rule_ledger, secret_scan, token_counts, token_files, vector_links
 from clickpulse.session import run_folder
 
 
@@ -65,3 +65,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(secret_scan.spans_text(fixed).cast("binary"), 256).alias("base_sha256"),
                         secret_scan.spans_text(F.col("spans")).alias("spans"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of 3-word shingles agree to 90 percent or more."""
+    return ngram_join.similar_documents(_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of a cosine of 0.95 or more and name one to keep of each group."""
+    return vector_links.linked_vectors(_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every stored web page."""
+    return page_text.main_texts(_table(spark, data_dir, "pages"))
