@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bpe, ngram_join, packing, page_text, rule_ledger, secret_scan, token_counts, token_files, vector_links
+from clickpulse.llm import (
+    bpe,
+    grade_model,
+    ngram_join,
+    packing,
+    page_text,
+    rule_ledger,
+    secret_scan,
+    token_counts,
+    token_files,
+    vector_links,
+)
 from clickpulse.session import run_folder
 
 
@@ -80,3 +91,15 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every stored web page."""
     return page_text.main_texts(_table(spark, data_dir, "pages"))
+
+
+def document_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels as grades: 0 toxic, 1 of low quality, 2 good."""
+    labels = _table(spark, data_dir, "labels").where("quality is not null and toxic is not null")
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2).alias("grade"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of each document, and whether it is probably good."""
+    documents = _table(spark, data_dir, "documents")
+    return grade_model.grade_documents(documents, grade_model.train(documents, document_ratings(spark, data_dir)))

@@ -218,3 +218,14 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, i
     return keyed.select("id", *name).join(nodes, name, "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
+                      text_column: str = "text") -> DataFrame:
+    """The documents without those that reach a smaller id through links. Rows without an id stay."""
+    spark = documents.sparkSession
+    folder = f"{run_folder(spark, 'ngram-join')}/copies"
+    found = similar_documents(documents, width, percent, id_column, text_column)
+    found.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("copy")).write.parquet(folder)
+    copies = spark.read.schema("copy bigint").parquet(folder)
+    return documents.join(copies, F.col(id_column) == F.col("copy"), "left_anti")

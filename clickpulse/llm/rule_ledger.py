@@ -11,20 +11,23 @@ for itself, whatever their ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
 
-# A rule's place in this list is its bit. Add new rules at the end.
-RULES: dict[str, str] = {
-    "few_words": "n_words < 50",
-    "repeated_words": "100 * n_repeat_words > 50 * n_words",
-    "symbols": "100 * n_symbols > 30 * n_words",
-    "capitals": "100 * n_capitals > 50 * n_letters",
-    "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
-    "word_length": "n_words > 0 and (word_chars < 2 * n_words or word_chars > 20 * n_words)",
+# What fails a document, given its measurements. A rule's place in this list is its bit; add new rules at the end.
+RULES: dict[str, Callable[[Column], Column]] = {
+    "few_words": lambda m: m["n_words"] < 50,
+    "repeated_words": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
+    "symbols": lambda m: 100 * m["n_symbols"] > 30 * m["n_words"],
+    "capitals": lambda m: 100 * m["n_capitals"] > 50 * m["n_letters"],
+    "repeated_lines": lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"],
+    "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
 }
 
 # Versioned policies: the rules that reject a document.
@@ -85,14 +88,28 @@ def measurements(text: Column) -> Column:
         F.length(F.regexp_replace(text, r"\P{L}+", "")).cast("bigint").alias("n_letters")))[0]
 
 
+MEASURED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters")
+
+
+def judged(text: Column) -> Column:
+    """The measurements of a text and ``failed``, one bit per rule that it fails, as one struct."""
+
+    def judge(m: Column) -> Column:
+        bits = [F.when(fails(m), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, fails in enumerate(RULES.values())]
+        failed = reduce(lambda a, b: a.bitwiseOR(b), bits).cast("bigint")
+        return F.struct(*[m[name].alias(name) for name in MEASURED], failed.alias("failed"))
+
+    return _let(measurements(text), judge)
+
+
 def rule_ledger(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its id, the measurements, and ``failed``, one bit per rule that it fails."""
-    measured = documents.select(F.col(id_column), measurements(F.col(text_column)).alias("m")).select(id_column, "m.*")
-    bits = [F.when(F.expr(test), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, test in enumerate(RULES.values())]
-    failed = bits[0]
-    for bit in bits[1:]:
-        failed = failed.bitwiseOR(bit)
-    return measured.withColumn("failed", failed.cast("bigint"))
+    """One row per document: its id, the measurements and ``failed``."""
+    return documents.select(F.col(id_column), judged(F.col(text_column)).alias("judged")).select(id_column, "judged.*")
+
+
+def accepted(documents: DataFrame, policy: str, text_column: str = "text") -> DataFrame:
+    """The documents that pass all rules of the policy, with all their columns."""
+    return documents.where(passes(judged(F.col(text_column))["failed"], policy))
 
 
 def passes(failed: Column, policy: str) -> Column:
