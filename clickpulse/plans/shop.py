@@ -11,7 +11,7 @@ from clickpulse.operators import sales as S
 from clickpulse.operators import search as K
 from clickpulse.plans import inputs as I
 from clickpulse.session import run_folder
-from clickpulse.sources.tables import read_changes
+from clickpulse.sources.tables import read_changes, read_table
 
 
 def users_dim(spark: SparkSession, d: str) -> DataFrame:
@@ -175,6 +175,5 @@ def user_segments(spark: SparkSession, d: str) -> DataFrame:
 
 
 def extract_page_fields(spark: SparkSession, d: str) -> DataFrame:
-    """Category and first linked product ids of every stored page."""
-    from clickpulse.sources.tables import read_table
-    return K.extract_page_fields(read_table(spark, d, "pages"))
+    """Category and first linked product ids of every stored page of the shop."""
+    return K.extract_page_fields(read_table(spark, d, "shop_pages"))

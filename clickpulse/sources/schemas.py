@@ -58,6 +58,8 @@ ROW_IMAGES = {
                                ("searched_at", L)),
 }
 
+SHOP_PAGES = _struct(("page_id", L), ("url", S), ("html", S))
+
 CHANGE_TABLES = tuple(ROW_IMAGES)
 
 
@@ -81,5 +83,6 @@ TABLE_SCHEMAS = {
     "push_messages": PUSH_MESSAGES,
     "trips": TRIPS,
     "embeddings": EMBEDDINGS,
+    "shop_pages": SHOP_PAGES,
     **{t: change_envelope(t) for t in CHANGE_TABLES},
 }

@@ -1,67 +1,25 @@
-"""Page field extraction against a standard-library HTML parser on built pages."""
-
-import re
-from html.parser import HTMLParser
-
-from clickpulse.operators.search import CATEGORY_STOP_LABELS, extract_page_fields
-
-
-class _Text(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.parts, self.skip, self.hrefs = [], 0, []
-
-    def handle_starttag(self, tag, attrs):
-        if tag in ("script", "style"):
-            self.skip += 1
-        if tag == "a":
-            self.hrefs += [v for k, v in attrs if k == "href" and v]
-
-    def handle_endtag(self, tag):
-        if tag in ("script", "style"):
-            self.skip -= 1
-
-    def handle_data(self, data):
-        if not self.skip and data.strip():
-            self.parts.append(data.strip())
-
-
-def _expected(html):
-    p = _Text()
-    p.feed(html)
-    text = "\n".join(p.parts)
-    m = re.search(r"Category\s*:\s*(.+)", text, flags=re.I)
-    cat = None
-    if m:
-        c = m.group(1)
-        for stop in CATEGORY_STOP_LABELS:
-            if stop in c:
-                c = c.split(stop)[0]
-        lines = c.splitlines()
-        cat = (lines[0].strip() if lines else "") or None
-    pat = re.compile(r"/product\?id=(\d+)", re.I)
-    ids = [int(m.group(1)) for h in p.hrefs for m in [pat.search(h)] if m]
-    if not ids:
-        ids = [int(x) for x in pat.findall(html)]
-    return cat, list(dict.fromkeys(ids))[:5]
-
-
-PAGES = [  # made-up pages for the test, including odd ones
-    '<html><body><h1>Pen</h1><p><b>Category:</b> Office Price: 3</p>'
-    '<a href="/product?id=7">a</a><a href="/product?id=7">b</a><a href="/product?id=9">c</a></body></html>',
-    '<div>category :   Books &amp; Media</div><div>Reviews: 4</div>'
-    '<script>var x="Category: Fake";</script>',
-    '<p>No label here</p><span>see /product?id=12 and /product?id=3</span>',
-    '<a href="/product?id=1">1</a><a href="/product?id=2">2</a><a href="/product?id=3">3</a>'
-    '<a href="/product?id=4">4</a><a href="/product?id=5">5</a><a href="/product?id=6">6</a>',
-    '<p>Category: Name: Widget</p>',
-    '',
+"""Category and product links of stored pages. The pages are made up for the test."""
+
+import pytest
+
+from clickpulse.operators.search import extract_page_fields
+
+CASES = [
+    ('<h1>Pen</h1><p><b>Category:</b> Office</p><a href="/product?id=7">a</a><a href="/product?id=7">b</a><a href="/product?id=9">c</a>',
+     "Office", [7, 9]),
+    ("<p>CATEGORY: Office Price: 3 Reviews: 2</p>", "Office", []),
+    ("<div>category :   Books &amp; Media</div><div>Reviews: 4</div>", "Books & Media", []),
+    ('<script>var x = "Category: Fake";</script><p>nothing</p>', None, []),
+    ("<span>see /product?id=12 and /product?id=3</span>", None, [12, 3]),
+    ("".join(f'<a href="http://shop.test/product?id={i}">x</a>' for i in range(1, 8)), None, [1, 2, 3, 4, 5]),
+    ("<p>Category: Name: Widget</p>", None, []),
+    ("", None, []),
+    (None, None, []),
 ]
 
 
-def test_matches_html_parser(spark):
-    df = spark.createDataFrame([(i, f"http://shop.test/{i}", h) for i, h in enumerate(PAGES)],
-                               "page_id long, url string, html string")
-    got = {r["page_id"]: (r["category"], list(r["product_ids"])) for r in extract_page_fields(df).collect()}
-    for i, h in enumerate(PAGES):
-        assert got[i] == _expected(h), (i, got[i], _expected(h))
+@pytest.mark.parametrize(("html", "category", "ids"), CASES)
+def test_fields_of_a_page(spark, html, category, ids):
+    pages = spark.createDataFrame([(1, "http://shop.test/", html)], "page_id long, url string, html string")
+    row = extract_page_fields(pages).first()
+    assert (row.category, row.product_ids) == (category, ids)
