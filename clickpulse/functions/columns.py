@@ -25,8 +25,9 @@ def parse_event_time(c: str | Column) -> Column:
     plain = F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
     clf = F.try_to_timestamp(s, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
     iso = F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
-    # Epoch seconds: at most 11 digits keeps the value inside the timestamp range.
-    epoch = F.when(s.rlike(r"^[0-9]{1,11}$"), F.timestamp_seconds(s.cast("bigint")))
+    # A timestamp counts microseconds in 64 bits; later seconds have none.
+    seconds = F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+    epoch = F.when(seconds <= (1 << 63) // 1_000_000 - 1, F.timestamp_seconds(seconds))
     return F.coalesce(plain, clf, iso, epoch)
 
 

@@ -120,7 +120,9 @@ def score_table(spark: SparkSession, d: str) -> DataFrame:
     MO.save_with_metadata(model, path, cols, threshold)
     pre = MD._prelogin_with_categories(spark, d)
     table = FE.prelogin_features(pre).join(FE.category_pivot(pre), "session_id")
-    return MO.score_table(spark, path, table)
+    # Stored, so that the result does not carry the model into later tasks.
+    MO.score_table(spark, path, table).write.parquet(f"{path}/scores")
+    return spark.read.parquet(f"{path}/scores")
 
 
 def train_next_state(spark: SparkSession, d: str) -> DataFrame:
@@ -172,7 +174,9 @@ def train_vector_classifier(spark: SparkSession, d: str) -> DataFrame:
     """Ten-class feed-forward network (one hidden layer of 128) on embedding vectors."""
     e = read_table(spark, d, "embeddings").filter(F.col("label").isNotNull())
     dim = e.select(F.max(F.size("embedding"))).first()[0]
-    e = e.filter(F.size("embedding") == dim).withColumn("features", array_to_vector("embedding")) \
+    if e.filter(F.size("embedding").isNull() | (F.size("embedding") != dim)).limit(1).count():
+        raise ValueError("some embeddings are null or of another length")
+    e = e.withColumn("features", array_to_vector("embedding")) \
         .withColumn("label", F.col("label").cast("double"))
     rows = materialize(SA.split_by_key(e, "vec_id", 0.2, 42))
     classes = int(e.agg(F.max("label")).first()[0]) + 1
