@@ -5,7 +5,7 @@ similar sets differ in few elements, which gives them a key in common:
 
 * small sets are listed under each subset that is left when they lose as many
   elements as a similar set may lack;
-* large sets are dealt by element hash into one group more than similar sets can
+* large sets are dealt by element hash into more groups than similar sets can
   differ in, so that these agree on a whole group, and the inverted lists are
   kept by group content. A common passage alone fills no group, so lists stay short.
 
@@ -22,7 +22,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from math import comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,7 @@ class KeyPlan:
 
     def __init__(self, percent: int):
         self.percent = percent
+        self.dealt: dict[int, int] = {}
         self.bounds = [1]  # sizes of a class; a similar set is in this class or a next one
         while self.bounds[-1] < 1 << 40:
             self.bounds.append(self.bounds[-1] * 100 // percent + 1)
@@ -62,10 +63,27 @@ class KeyPlan:
         own = bisect_right(self.bounds, size) - 1
         return own, own + 1
 
+    def differences(self, size: int, size_class: int) -> int:
+        """In how many elements a set of this size can differ from a similar one, if the larger is of this class at most."""
+        partner = min(self.bounds[size_class + 1] - 1, size * 100 // self.percent)
+        return (size + partner) * (100 - self.percent) // (100 + self.percent)
+
     def groups(self, size_class: int) -> int:
-        """One more than the elements in which two similar sets can differ if the larger is of this class."""
-        largest = self.bounds[size_class + 1] - 1
-        return 2 * largest * (100 - self.percent) // (100 + self.percent) + 1
+        """Into how many groups the sets in the lists of this class are dealt.
+
+        Enough that more groups than two similar sets can differ in are expected to hold an element.
+        """
+        if size_class not in self.dealt:
+            size = self.bounds[size_class]
+            needed = groups = self.differences(self.bounds[size_class + 1] - 1, size_class) + 1
+            while True:
+                empty = exp(-size / groups)
+                spread = sqrt(groups * empty * (1 - (1 + size / groups) * empty))
+                if groups * (1 - empty) >= needed + 1.5 * spread or groups > 4 * needed:
+                    break
+                groups += max(1, groups // 50)
+            self.dealt[size_class] = groups
+        return self.dealt[size_class]
 
     def subset_keys(self, elements: np.ndarray) -> np.ndarray:
         total = int(elements.sum())
@@ -75,14 +93,16 @@ class KeyPlan:
     def group_keys(self, elements: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keys of large sets, given one after another, and the number of the set that each belongs to.
 
-        Sets that agree on an empty group only would be missed, so a set with an
-        empty group is dealt anew, by another hash, until it has none.
+        Each difference spoils one group, so a set with more filled groups than
+        possible differences shares one with every similar set. A set with fewer
+        is dealt anew, by another hash, until it has enough.
         """
         keys, owners = [], []
         sizes = np.diff(begins)
         for up in (0, 1):
             size_class = np.array([self.classes(n)[up] for n in sizes.tolist()], np.int64)
             groups = np.array([self.groups(c) for c in size_class.tolist()], np.int64)
+            differences = np.array([self.differences(n, c) for n, c in zip(sizes.tolist(), size_class.tolist(), strict=True)], np.int64)
             left, deal = np.arange(len(sizes)), 0
             while len(left):
                 count = sizes[left]
@@ -99,8 +119,8 @@ class KeyPlan:
                 salt = (size_class[left][owner] * 64 + deal).astype(np.uint64)
                 keys.append(mix(mix(low + salt) + high)[filled > 0])
                 owners.append(left[owner][filled > 0])
-                left, deal = left[np.unique(owner[filled == 0])], deal + 1
-        return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *owners])
+                left, deal = left[np.add.reduceat(filled > 0, first, dtype=np.int64) <= differences[left]], deal + 1
+        return np.concatenate(keys), np.concatenate(owners)
 
     def keys(self, elements: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
         """The keys of each set."""
@@ -139,10 +159,10 @@ def keyed_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(x)))[begins] for x in (elements, mix(elements))]
                 keys = plan.keys(elements, begins)
                 offsets = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-                flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+                flat = pa.array(np.concatenate(keys).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(part)), pa.array(np.diff(begins)), *(pa.array(np.diff(s).view(np.int64)) for s in sums),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["id", "n", "sum1", "sum2", "keys"])
+                     pa.ListArray.from_arrays(pa.array(offsets), flat)], ["id", "n", "sum1", "sum2", "keys"])
                 done += len(part)
 
     return texts.mapInArrow(run, "id bigint, n bigint, sum1 bigint, sum2 bigint, keys array<bigint>")

@@ -37,13 +37,15 @@ def near_copies():
     """Made-up texts of many sizes, each with copies that differ in a few words."""
     rng = random.Random(5)
     texts = [None, "", "  ", "same", "SAME", "\t"]
-    for n in [1, 2, 3, 8, 11, 13, 15, 19, 21, 22, 25, 30, 40, 60, 200] * 2:
+    for n in [1, 2, 3, 8, 11, 13, 15, 19, 21, 22, 25, 30, 40, 60, 200, 900] * 2:
         base = [f"w{rng.random()}" for _ in range(n)]
         for _ in range(7):
             words = list(base)
             for _ in range(rng.choice([0, 1, 1, 2, max(1, n // 40)])):
                 words[rng.randrange(n)] = f"z{rng.random()}"
             texts.append(" ".join(words + [f"q{rng.random()}"] * rng.choice([0, 0, 1])))
+    passage = [f"p{i}" for i in range(40)]
+    texts += [" ".join([f"r{rng.random()}" for _ in range(rng.choice([5, 20, 60]))] + passage) for _ in range(20)]
     return texts
 
 
