@@ -139,10 +139,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     parts = parts.select("part", before.alias("offset"))
-    pieces = _decoded(blocks)
-    whole = pieces.where(F.col("ids").isNull()).select("part", "id", "start", "all", "crc32")
-    cut = pieces.where(F.col("ids").isNotNull()).groupBy("part", "number", "id", "start", "all").agg(
-        F.crc32(F.expr("listagg(ids) within group (order by before)")).alias("crc32")).drop("number")
-    return whole.unionByName(cut).join(F.broadcast(parts), "part").select(
+    # A document within one block brings its checksum, one in several blocks the ids of each.
+    whole = _decoded(blocks).groupBy("part", "number", "id", "start", "all").agg(
+        F.coalesce(F.max("crc32"), F.crc32(F.expr("listagg(ids) within group (order by before)"))).alias("crc32"))
+    return whole.join(F.broadcast(parts), "part").select(
         F.col("id").alias("doc_id"), (F.col("start") + F.col("offset")).alias("start"),
         F.col("all").alias("n_tokens"), F.col("crc32").alias("ids_crc32"))
