@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from clickpulse.sources.schemas import TABLE_SCHEMAS
 
@@ -11,9 +15,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def or_empty(spark: SparkSession, schema: T.StructType, read: Callable[[], DataFrame]) -> DataFrame:
+    """What ``read`` gives, or no rows where its folder does not exist yet, as before a first run."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (no inference)."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table with its declared schema (no inference). A missing table is empty."""
+    schema = TABLE_SCHEMAS[name]
+    return or_empty(spark, schema, lambda: spark.read.schema(schema).parquet(table_path(data_dir, name)))
 
 
 def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
