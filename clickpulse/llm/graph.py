@@ -83,4 +83,6 @@ def links_in_groups(members: DataFrame, payload: str, compare: Callable[[list[by
         found = whole @ weights[own]
         yield pa.RecordBatch.from_arrays([pa.array(nodes[own]), pa.array(nodes[own][_roots(whole)]), pa.array(found.astype(np.int64))], schema=schema)
 
-    return dealt.groupBy("group", "low", "high").applyInArrow(run, "node bigint, root bigint, links bigint")
+    # The work grows faster than the bytes, so the tasks must not be merged by size: their number is given.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, "group", "low", "high").groupBy("group", "low", "high").applyInArrow(run, "node bigint, root bigint, links bigint")

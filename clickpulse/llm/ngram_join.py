@@ -9,8 +9,10 @@ similar sets differ in few elements, which gives them a key in common:
   differ in, so that these agree on a whole group, and the inverted lists are
   kept by group content. A common passage alone fills no group, so lists stay short.
 
-Which sets are small follows from the number of keys that either way costs. The
-sets that meet in a list, directly or through others, are then compared exactly.
+Which sets are small follows from the number of keys that either way costs. Sets
+that meet in a list are first compared by their outlines, counts of elements by
+hash, which differ no more than the sets do. That parts unlike texts with a common
+passage; what is left, directly or through others, is compared exactly.
 
 Null and empty texts link with nothing. A row without an id is its own component,
 null. Ids should be unique; where one repeats, each row gets the component of a
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, product
 from math import comb, exp, sqrt
 
 import numpy as np
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.graph import connected_components, links_in_groups
 from clickpulse.llm.shingles import mix, shingle_sets
-from clickpulse.session import run_folder
+from clickpulse.session import materialize, run_folder
 
 # An entry of an inverted list costs as much as so many subset keys, as unlike sets meet there too.
 LIST_COST = 4
@@ -147,8 +149,40 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts.slice(start, end - start)
 
 
+def outline(elements: np.ndarray) -> bytes:
+    """The size of a set, then how many of its ascending elements lie in each of equal ranges; mostly 4 to 8 do."""
+    bits = max(4, (len(elements) >> 2).bit_length() - 1)
+    counts = np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return len(elements).to_bytes(8, "little") + counts.astype("<u2").tobytes()
+
+
+def similar_outlines(percent: int):
+    """A comparison of outlines that is true for all similar sets, and for few others."""
+
+    def compare(left: list[bytes], right: list[bytes]) -> np.ndarray:
+        sides = []
+        for side in (left, right):
+            lengths = np.array([len(x) for x in side])
+            sides.append([(rows, np.array([int.from_bytes(side[i][:8], "little") for i in rows]),
+                           np.stack([np.frombuffer(side[i], "<u2", offset=8) for i in rows]).astype(np.int32))
+                          for rows in (np.flatnonzero(lengths == n) for n in np.unique(lengths))])
+        near = np.zeros((len(left), len(right)), bool)
+        for (rows, size, counts), (others, other_size, other_counts) in product(*sides):
+            allowed = (size[:, None] + other_size) * (100 - percent) // (100 + percent)
+            fits = np.abs(size[:, None] - other_size) <= allowed
+            if fits.any():
+                ranges = min(counts.shape[1], other_counts.shape[1])
+                a, b = (c.reshape(len(c), ranges, -1).sum(2) for c in (counts, other_counts))
+                for i in np.flatnonzero(fits.any(1)).tolist():
+                    partners = np.flatnonzero(fits[i])
+                    near[rows[i], others[partners]] = np.abs(b[partners] - a[i]).sum(1) <= allowed[i, partners]
+        return near
+
+    return compare
+
+
 def keyed_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per text: id, size of its set, two checksums that name the set, and its keys."""
+    """Per text: id, size of its set, two checksums that name the set, its outline and its keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plan = KeyPlan(percent)
@@ -160,12 +194,14 @@ def keyed_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 keys = plan.keys(elements, begins)
                 offsets = np.cumsum([0, *map(len, keys)], dtype=np.int32)
                 flat = pa.array(np.concatenate(keys).view(np.int64))
+                outlines = [outline(elements[a:b]) for a, b in zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(part)), pa.array(np.diff(begins)), *(pa.array(np.diff(s).view(np.int64)) for s in sums),
-                     pa.ListArray.from_arrays(pa.array(offsets), flat)], ["id", "n", "sum1", "sum2", "keys"])
+                     pa.array(outlines, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), flat)],
+                    ["id", "n", "sum1", "sum2", "outline", "keys"])
                 done += len(part)
 
-    return texts.mapInArrow(run, "id bigint, n bigint, sum1 bigint, sum2 bigint, keys array<bigint>")
+    return texts.mapInArrow(run, "id bigint, n bigint, sum1 bigint, sum2 bigint, outline binary, keys array<bigint>")
 
 
 def _packed_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -226,8 +262,12 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, i
     distinct = filled.groupBy(*name).agg(F.min(F.struct("id", "keys")).alias("r"))
     lists = distinct.select(F.col("r.id").alias("node"), F.explode("r.keys").alias("key"))
     # A list holds a set once and a set stands in many lists, so even the longest is a small part of all rows.
-    met = lists.select("node", F.min("node").over(Window.partitionBy("key")).alias("first")).where("node <> first")
-    groups = connected_components(met.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    met = lists.select("node", F.min("node").over(Window.partitionBy("key")).alias("group")).where("node <> group")
+    # Copies meet in many lists, most of which have the same first set: these lists are compared as one.
+    met = materialize(met.distinct().select("group", F.explode(F.array("node", "group")).alias("node")).distinct())
+    outlines = filled.groupBy(F.col("id").alias("node")).agg(F.min("outline").alias("outline"))
+    near = links_in_groups(met.join(outlines, "node").withColumn("weight", F.lit(1)), "outline", similar_outlines(percent))
+    groups = connected_components(near.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
     groups = groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
     candidates = texts.join(groups, "id").select("group", F.col("id").alias("node"), "text")
     members = _packed_sets(candidates, width).withColumn("weight", F.lit(1))

@@ -64,6 +64,21 @@ def test_document_groups_equal_brute_force(spark, width, percent):
     assert len(found) == len(texts) and len(set(expected)) < len(texts) - 20
 
 
+def test_outlines_keep_similar_sets_and_part_unlike_ones():
+    rng = np.random.default_rng(3)
+    drawn = lambda n: rng.integers(0, 2**64, n, np.uint64)
+    passage = drawn(60)
+    sets = [np.sort(np.concatenate((passage, drawn(n)))) for n in (100, 180, 400, 2_000, 2_100)]
+    sets += [np.sort(np.concatenate((s[: len(s) - len(s) // 10], drawn(len(s) // 12)))) for s in sets]
+    sets += [np.zeros(0, np.uint64), drawn(1), np.sort(drawn(127)), np.sort(drawn(128))]
+    outlines = [ngram_join.outline(s) for s in sets]
+    near = ngram_join.similar_outlines(80)(outlines, outlines)
+    common = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    sizes = np.array([len(s) for s in sets])
+    similar = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    assert near[similar].all() and (near == similar).all()
+
+
 def test_repeated_and_missing_ids(spark, nothing):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "a b c d")]
     found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
