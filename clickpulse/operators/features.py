@@ -203,11 +203,16 @@ def prelogin_events(facts: DataFrame, min_events: int = 2) -> DataFrame:
 
 def resolve_event_category(facts: DataFrame, products: DataFrame, keyword_map: DataFrame) -> DataFrame:
     """Category by numeric product id, else by search keyword, else the page's ``name=``
-    text; HTML tags removed, trimmed, empty to NULL. Needs ``query_params`` on facts."""
+    text; HTML tags removed, trimmed, empty to NULL. Needs ``query_params`` on facts.
+
+    Most rows have no product or no keyword. Their join key is a unique value that
+    matches nothing, as they would all hash to one join partition otherwise.
+    """
     by_product = products.select(F.col("id").alias("_pid"), F.col("category").alias("_pcat"))
     by_keyword = keyword_map.select(F.col("keyword").alias("_kw"), F.col("category").alias("_kcat"))
-    f = (facts.withColumn("_pid", F.when(F.col("product_id").rlike("^[0-9]+$"), F.col("product_id")))
-         .withColumn("_kw", F.lower(F.trim("search_keyword"))))
+    unmatched = F.concat(F.lit("\u0000"), F.col("event_id"))
+    f = (facts.withColumn("_pid", F.coalesce(F.when(F.col("product_id").rlike("^[0-9]+$"), F.col("product_id")), unmatched))
+         .withColumn("_kw", F.coalesce(F.lower(F.trim("search_keyword")), unmatched)))
     j = f.join(by_product, "_pid", "left").join(by_keyword, "_kw", "left")
     raw = F.coalesce("_pcat", "_kcat", query_value("query_params", "name"))
     clean = F.trim(F.regexp_replace(raw, "<[^>]*>", ""))
