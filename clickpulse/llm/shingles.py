@@ -43,8 +43,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(starts[0], len(data)) - np.repeat(starts, span)
     # A word longer than the table of places goes on with other factors, so that its parts don't commute.
     value = BYTE_VALUES[lower[starts[0]:]] * PLACES[place % len(PLACES)]
-    if len(place) and place.max() >= len(PLACES):
-        value = value * mix((place // len(PLACES)).astype(np.uint64) + np.uint64(1)) | np.uint64(1)
+    far = np.flatnonzero(place >= len(PLACES))
+    value[far] *= mix((place[far] // len(PLACES)).astype(np.uint64)) | np.uint64(1)
     value[~solid[starts[0]:]] = 0
     hashes = mix(np.add.reduceat(value, starts - starts[0]))
     return hashes, np.searchsorted(starts, offsets)

@@ -2,9 +2,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from clickpulse.llm import graph, ngram_join, vector_links
+from clickpulse.llm import graph, ngram_join, shingles, vector_links
 
 
 def components(n, linked):
@@ -64,6 +65,19 @@ def test_document_groups_equal_brute_force(spark, width, percent):
     assert len(found) == len(texts) and len(set(expected)) < len(texts) - 20
 
 
+def test_long_words_leave_the_shingles_of_other_texts_alone():
+    long = "ab" * 2500
+    swapped = "b" + "ab" * 2499 + "a"
+    moved = long[:10] + "c" + long[11:4106] + "d" + long[4107:]
+    back = long[:10] + "d" + long[11:4106] + "c" + long[4107:]
+    alone, _ = shingles.shingle_sets(pa.array(["one two three four"]), 2)
+    for other in (long, "x" + " " * 5000 + "y"):
+        found, begins = shingles.shingle_sets(pa.array([other, "one two three four", other]), 2)
+        assert found[begins[1] : begins[2]].tolist() == alone.tolist()
+    words, _ = shingles.word_hashes(pa.array([long, swapped, moved, back, long]))
+    assert len(set(words.tolist())) == 4 and words[0] == words[4]
+
+
 def test_outlines_keep_similar_sets_and_part_unlike_ones():
     rng = np.random.default_rng(3)
     drawn = lambda n: rng.integers(0, 2**64, n, np.uint64)
