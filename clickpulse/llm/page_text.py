@@ -3,9 +3,12 @@
 Pages of a host are put in order of their URL paths. A page's text lines are
 aligned with those of the page before it (the first with the one after) by their
 longest common subsequence, and shared lines are deleted: they belong to the site
-and not to the page. Markup decides where the comparison can't: text inside an
-article element stays even if a neighbour repeats it, and elements for menus,
-adverts, comments and the like go even if their text is new on each page.
+and not to the page. Pages of a host with the same lines count as one, at the
+first of their paths, since a copy says nothing about the site.
+
+Markup decides where the comparison can't: text inside an article element stays
+even if a neighbour repeats it, and elements for menus, adverts, comments and the
+like go even if their text is new on each page.
 
 A null or empty page has an empty text. Pages without a host are compared with
 each other; rows with the same id are pages of their own.
@@ -135,17 +138,17 @@ def _lines(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [text_lines(page or "") for page in batch.column(3).to_pylist()]
+            lines = [text_lines(page or "") for page in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array([[x for r, x in page if r != SITE] for page in lines], pa.list_(pa.string())),
+                [*batch.columns[:2], pa.array([[x for r, x in page if r != SITE] for page in lines], pa.list_(pa.string())),
                  pa.array([[r == ARTICLE for r, _ in page if r != SITE] for page in lines], pa.list_(pa.bool_()))],
-                ["id", "url", "key", "lines", "fixed"])
+                ["id", "url", "lines", "fixed"])
 
-    return pages.mapInArrow(run, "id bigint, url string, key bigint, lines array<string>, fixed array<boolean>")
+    return pages.mapInArrow(run, "id bigint, url string, lines array<string>, fixed array<boolean>")
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:
-    """Add to each page the line hashes of the one before it on its host, or after it if it is the first.
+    """The line hashes of each page with those of the one before it on its host, or after it if it is the first.
 
     The order is cut into ranges, so a host of any size is spread over tasks. The
     pages at the ends of ranges, two of each range, find their neighbours apart.
@@ -167,30 +170,29 @@ def _neighbours(pages: DataFrame) -> DataFrame:
         *ranges.columns, F.coalesce("before", "far.before").alias("before"), F.coalesce("after", "far.after").alias("after"))
     both = near.unionByName(border)
     same = F.when(F.col("before.host") == F.col("host"), F.col("before.hashes"))
-    return both.select("key", "fixed", "hashes", F.coalesce(same, F.when(F.col("after.host") == F.col("host"), F.col("after.hashes"))).alias("other"))
+    return both.select("key", "open", "hashes", F.coalesce(same, F.when(F.col("after.host") == F.col("host"), F.col("after.hashes"))).alias("other"))
 
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Per page: its id, url, ``text``, its blocks joined by line breaks, and ``n_chars``."""
     spark = pages.sparkSession
-    url = F.coalesce(F.col(url_column), F.lit(""))
-    keyed = pages.select(F.col(id_column).cast("bigint").alias("id"), F.col(url_column).alias("url"),
-                         F.xxhash64(id_column, url_column, html_column).alias("key"), F.col(html_column).alias("html"))
-    lines = _lines(keyed)
-    host, path = (F.regexp_extract(url, HOST_AND_PATH, part) for part in (1, 2))
-    hashes = lines.select(F.lower(host).alias("host"), path.alias("path"), "key",
-                          F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), "fixed").dropDuplicates(["key"])
+    lines = _lines(pages.select(F.col(id_column).cast("bigint").alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html")))
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, part) for part in (1, 2))
+    lines = lines.withColumn("key", F.xxhash64(F.lower(host), "lines"))
+    hashes = lines.select(F.lower(host).alias("host"), path.alias("path"), "key", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
+                          F.exists("fixed", lambda x: ~x).alias("open"))
+    distinct = hashes.groupBy("host", "key").agg(F.min("path").alias("path"), F.first("hashes").alias("hashes"), F.max("open").alias("open"))
 
     @F.arrow_udf("array<int>")
     def shared(own: pa.Array, other: pa.Array) -> pa.Array:
         return pa.array([shared_lines(a or [], b or []) for a, b in zip(own.to_pylist(), other.to_pylist(), strict=True)], pa.list_(pa.int32()))
 
-    found = _neighbours(hashes).select("key", "fixed", shared("hashes", "other").alias("shared"))
-    deleted = found.select("key", F.filter("shared", lambda i: ~F.get("fixed", i)).alias("shared")).where(F.size("shared") > 0)
+    found = _neighbours(distinct).where("open").select("key", shared("hashes", "other").alias("shared"))
+    deleted = found.where(F.size("shared") > 0)
     folder = f"{run_folder(spark, 'page-text')}/shared"
     deleted.write.parquet(folder)
     # The written table's size is known, so it is broadcast only where it is small.
     joined = lines.join(spark.read.schema("key bigint, shared array<int>").parquet(folder), "key", "left")
-    kept = F.filter("lines", lambda line, i: ~F.coalesce(F.array_contains("shared", i), F.lit(False)))
+    kept = F.filter("lines", lambda line, i: F.get("fixed", i) | ~F.coalesce(F.array_contains("shared", i), F.lit(False)))
     text = F.array_join(kept, "\n")
     return joined.select(F.col("id").alias(id_column), F.col("url").alias(url_column), text.alias("text"), F.length(text).cast("bigint").alias("n_chars"))

@@ -24,6 +24,17 @@ def test_site_text_goes_and_article_text_stays(spark):
     assert P.main_texts(pages.limit(0)).count() == 0
 
 
+def test_copies_keep_their_text(spark):
+    rows = [(i, f"http://a.example/x?from={i}", SHOP.format("one")) for i in range(3)]
+    rows += [(3, "http://a.example/mirror/x", SHOP.format("one")), (4, "http://a.example/y", SHOP.format("two"))]
+    rows += [(5 + i, f"http://b.example/{i}", SHOP.format("alone")) for i in range(2)]
+    rows += [(7, "http://a.example/z", SHOP.format("one").replace("<body>", "<body><article>"))]
+    found = P.main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3)).collect()
+    text = {r.page_id: r.text for r in found}
+    assert all(text[i] == "one\nSecond & bold one" for i in range(4)) and text[4] == "two\nSecond & bold two"
+    assert text[5] == text[6] == text[7].replace("one", "alone") == "Our shop\nalone\nSecond & bold alone\nCall us"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
