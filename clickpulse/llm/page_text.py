@@ -8,7 +8,8 @@ first of their paths, since a copy says nothing about the site.
 
 Markup decides where the comparison can't: text inside an article element stays
 even if a neighbour repeats it, and elements for menus, adverts, comments and the
-like go even if their text is new on each page.
+like go even if their text is new on each page. Forms and elements with a telling
+class can also be wrappers of the whole page; what they hold decides on them.
 
 A null or empty page has an empty text. Pages without a host are compared with
 each other; rows with the same id are pages of their own.
@@ -33,11 +34,11 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]
 
 HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "select", "option", "button"}
 RAW = {"script", "style", "title", "textarea"}  # their content holds no markup
-FURNITURE = {"nav", "footer", "aside", "form", "dialog", "head"}
+FURNITURE = {"nav", "footer", "aside", "dialog", "head"}
 MAIN = {"article", "main"}
-CONTAINERS = {"div", "section", "header", "ul", "ol", "dl", "table", "figure", "span", "p", "body", "html"} | FURNITURE | MAIN | HIDDEN
+CONTAINERS = {"div", "section", "header", "ul", "ol", "dl", "table", "figure", "span", "p", "body", "html", "form"} | FURNITURE | MAIN | HIDDEN
 BLOCKS = {"p", "div", "section", "header", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "h1", "h2", "h3", "h4", "h5", "h6", "br", "hr",
-          "blockquote", "pre", "figure", "figcaption", "address", "body", "html"} | FURNITURE | MAIN
+          "blockquote", "pre", "figure", "figcaption", "address", "body", "html", "form"} | FURNITURE | MAIN
 CELLS = {"td", "th"}
 # Words in a class, id or role that mark page furniture.
 FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
@@ -45,18 +46,59 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner",
                    "share", "sidebar", "social", "sponsored", "subscribe"}
 
 ARTICLE, OPEN, SITE = 2, 1, 0
+# An element in doubt is the page's wrapper if it holds more than this part of the text; long comments can be most of a page.
+FORM_PART, NAMED_PART = 0.5, 0.9
 HOST_AND_PATH = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
 
 
-def _role(tag: str, attributes: str, outer: int) -> int:
-    """What the text in an element belongs to, given what it stands in."""
-    if outer == SITE or tag in FURNITURE or tag in HIDDEN or tag == "header" and outer != ARTICLE:
+def _in_article(role: int, doubts: list[tuple[str, int]]) -> bool:
+    while role > ARTICLE and role % 3 != ARTICLE:
+        role = doubts[role // 3][1]
+    return role % 3 == ARTICLE
+
+
+def _role(tag: str, attributes: str, outer: int, doubts: list[tuple[str, int]]) -> int:
+    """What the text in an element belongs to, given what it stands in.
+
+    A form, or an element with a telling name, is added to ``doubts`` with what it
+    stands in. Text in the k-th of them has the role 3k + OPEN or 3k + ARTICLE.
+    """
+    if outer == SITE or tag in FURNITURE or tag in HIDDEN or tag == "header" and not _in_article(outer, doubts):
         return SITE
-    if attributes and tag not in ("body", "html"):
+    doubt = tag == "form"
+    if attributes and not doubt and tag not in ("body", "html"):
         names = " ".join(m[1] for m in NAMES.finditer(attributes)).lower()
-        if FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names)):
-            return SITE
-    return ARTICLE if tag in MAIN else outer
+        doubt = not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    if doubt:
+        doubts.append((tag, outer))
+        return 3 * (len(doubts) - 1) + OPEN
+    return outer - outer % 3 + ARTICLE if tag in MAIN else outer
+
+
+def _settle(lines: list[tuple[int, str]], doubts: list[tuple[str, int]]) -> list[tuple[int, str]]:
+    """Decide whether the elements in doubt are furniture, and give their lines a plain role.
+
+    Articles in furniture count if the page has none in fewer such elements, so
+    teasers beside an article go and an article in a wrapper stays.
+    """
+    if len(doubts) == 1:
+        return lines
+    depth, size = [0], [0] * len(doubts)
+    for _, outer in doubts[1:]:
+        depth.append(depth[outer // 3] + 1)
+    for role, line in lines:
+        if role != SITE:
+            size[role // 3] += len(line)
+    for k in range(len(doubts) - 1, 0, -1):
+        size[doubts[k][1] // 3] += size[k]
+    first = min((depth[role // 3] for role, _ in lines if role % 3 == ARTICLE), default=len(doubts))
+    settled = {SITE: SITE, OPEN: OPEN, ARTICLE: ARTICLE}
+    for k, (tag, outer) in enumerate(doubts[1:], 1):
+        wraps = size[k] > FORM_PART * size[0] if tag == "form" else size[k] > NAMED_PART * size[0] and first >= depth[k]
+        around = settled[outer] if wraps else SITE
+        settled[3 * k + OPEN] = ARTICLE if around != SITE and tag in MAIN else around
+        settled[3 * k + ARTICLE] = ARTICLE if around != SITE or depth[k] == first else SITE
+    return [(settled[role], line) for role, line in lines]
 
 
 def text_lines(page: str) -> list[tuple[int, str]]:
@@ -64,6 +106,7 @@ def text_lines(page: str) -> list[tuple[int, str]]:
     lines: list[tuple[int, str]] = []
     held: list[str] = []
     elements: list[tuple[str, int]] = []
+    doubts = [("", SITE)]
     role, at = OPEN, 0
 
     def close() -> None:
@@ -79,7 +122,7 @@ def text_lines(page: str) -> list[tuple[int, str]]:
             held.append(page[at:end])
         if not tag:
             close()
-            return lines
+            return _settle(lines, doubts)
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
@@ -90,13 +133,13 @@ def text_lines(page: str) -> list[tuple[int, str]]:
             close()
         if name not in CONTAINERS or tag[3].endswith("/"):
             continue
-        inner = role if tag[1] else _role(name, tag[3], role)
+        inner = role if tag[1] else _role(name, tag[3], role, doubts)
         if inner != role:
             close()
         if not tag[1]:
             if name == "p" and elements and elements[-1][0] == "p":
                 role = elements.pop()[1]  # a paragraph ends where the next begins
-                inner = _role(name, tag[3], role)
+                inner = _role(name, tag[3], role, doubts)
             elements.append((name, role))
             role = inner
             if name in RAW:

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from clickpulse.llm import page_text as P
 
 # Pages made up for the test: site text without telling markup, adverts, comments and an unclosed paragraph.
@@ -35,6 +37,29 @@ def test_copies_keep_their_text(spark):
     assert text[5] == text[6] == text[7].replace("one", "alone") == "Our shop\nalone\nSecond & bold alone\nCall us"
 
 
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", "div class='layout has-sidebar'", "div class=nav-open", "main class=has-sidebar"])
+def test_wrappers_of_the_page_are_no_furniture(wrapper):
+    def kept(page):
+        body = f"<body><{wrapper}>{page}</{wrapper.split()[0]}><footer>(c)</footer></body>"
+        return [line for role, line in P.text_lines(body) if role != P.SITE]
+
+    side = "<nav>Home</nav><div class=comments><p>first!</p></div><div class=related><article>Read on</article></div>"
+    assert kept("<div><p>A story of some length, told in full and without markup.</p></div>" + side)[0].startswith("A story")
+    assert "first!" not in kept("<p>A story of some length, told in full and without any telling markup.</p>" + side)
+    assert kept("<article><header>Head</header><p>A story of some length.</p></article>" + side)[:2] == ["Head", "A story of some length."]
+
+
+def test_an_article_stays_in_a_small_wrapper_and_teasers_and_comments_go():
+    def fixed(page):
+        return [line for role, line in P.text_lines(page) if role == P.ARTICLE]
+
+    long = "<p>Much text beside it.</p>" * 9
+    assert fixed(f"{long}<form><article>Story</article></form>") == fixed(f"{long}<div class=nav-open><main>Story</main></div>") == ["Story"]
+    assert fixed(f"<article>Story</article><div class=related><article>Teaser</article></div><div class=comments>{long}</div>") == ["Story"]
+    assert fixed(f"<article>Story<ul class=comments>{long}</ul></article><form>Your name</form>") == ["Story"]
+    assert P.text_lines("<p>A post of a few words.</p><div class=comments><article class=comment>Me too</article></div>")[1][0] == P.SITE
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
