@@ -24,8 +24,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")  # a run of these characters is one match, so its length can be part of the pattern
 MIN_ASSIGNED, MIN_ACCESS = 12, 18
 
+# A type between a name and its value: words without digits, each with optional brackets, as in ``Optional[str] | None`` or ``&'static str``.
+# Counts are bounded so that a long line without any value takes linear time.
+SQUARE = r"""\[[^][\n"'=;]*+(?:\[[^][\n"'=;]*+\][^][\n"'=;]*+){0,8}+\]"""
+ANGLE = r"""<[^<>\n"'=;]*+(?:<[^<>\n"'=;]*+>[^<>\n"'=;]*+){0,8}+>"""
+TYPE_WORD = rf"""&?(?:'[a-z]++\x20)?[A-Za-z_][A-Za-z_.]*+(?:{SQUARE}|{ANGLE}){{0,3}}+[?!]?"""
+TYPE = rf""":[\x20\t]*+{TYPE_WORD}(?:[\x20\t]*+\|[\x20\t]*+{TYPE_WORD}){{0,8}}+(?:[\x20\t]++=|=(?=[\x20\t]*+["']))(?![=>])"""
 PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[\x20\t]*+(?:=>|:=|[=:])[\x20\t]*+"""
+    rf"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[\x20\t]*+\]?[\x20\t]*+(?:{TYPE}|=>|:=|[=:])[\x20\t]*+"""
     r"""(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>[^\s"',;#]++))""", re.ASCII)
 IDENTIFIER = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")

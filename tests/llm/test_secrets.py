@@ -1,3 +1,5 @@
+import pytest
+
 from clickpulse.llm import secret_scan as S
 
 # All credentials here are made up for the tests.
@@ -24,6 +26,20 @@ def test_constants_reach_sensitive_names():
     assert spans('token: "see the manual 7"') == [] and spans("key: value1234") == []
 
 
+@pytest.mark.parametrize("text", [
+    'api_key: str = "{}"', 'const apiKey: string = "{}";', "let api_key: &'static str = \"{}\";", "db_password: Optional[str] | None = '{}'",
+    "apiKey:string='{}'", "var apiKey: Map<String, String>? = '{}'", '$config["db_password"] = "{}";', "os.environ['TOKEN'] = '{}'",
+    '$config["db"]["password"]="{}"', "settings[ 'client_secret' ] = '{}'",
+])
+def test_typed_and_subscript_assignments(text):
+    assert spans(text.format("Zx9-staple")) == [("named", "Zx9-staple")]
+
+
+def test_values_that_are_no_types():
+    assert spans("auth_key: abc=1def2345") == [("named", "abc=1def2345")] and spans("auth_key: Zx9staple = x") == [("named", "Zx9staple")]
+    assert spans('k: str = "hunter2-horse7"\nclient_auth: str = k\n') == [("named", "hunter2-horse7")]
+
+
 def test_scan_and_redaction(spark, nothing):
     rows = [(1, f'a token = "{HEX40}" b', 0), (2, None, 0), (3, "", 0), (4, "clean text", 0), (4, "clean text", 0), (None, f"é {HEX40}", 0)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, spans int")
