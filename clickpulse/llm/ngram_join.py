@@ -282,10 +282,28 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, i
 
 def one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
-    """The documents without those that reach a smaller id through links. Rows without an id stay."""
+    """The documents without those that reach one with a smaller id through links. Rows without an id stay.
+
+    Each row counts for itself: where an id stands for several texts, only those
+    with a link go, and of rows with the same id and text one stays.
+    """
     spark = documents.sparkSession
-    folder = f"{run_folder(spark, 'ngram-join')}/copies"
-    found = similar_documents(documents, width, percent, id_column, text_column)
-    found.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("copy")).write.parquet(folder)
-    copies = spark.read.schema("copy bigint").parquet(folder)
-    return documents.join(copies, F.col(id_column) == F.col("copy"), "left_anti")
+    folder = run_folder(spark, "ngram-join")
+    ident = F.col(id_column).cast("bigint")
+    named = documents.withColumn("_row", F.when(ident.isNotNull(), F.xxhash64(ident, F.col(text_column))))
+    similar_documents(named, width, percent, "_row", text_column).where("_row is not null and n_shingles > 0").write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    linked = found.where("_row <> component_id").select("_row", "component_id")
+    linked = linked.unionByName(linked.select(F.col("component_id").alias("_row"), "component_id")).distinct()
+    members = materialize(linked.join(named.select("_row", ident.alias("id")).distinct(), "_row"))
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "_row"))["_row"].alias("_row"))
+    copies = members.join(first, "_row", "left_anti").select("_row")
+    repeated = found.groupBy("_row").count().where("count > 1").select("_row").join(copies, "_row", "left_anti")
+    # The written tables' sizes are known, so they are broadcast only where they are small.
+    for name, rows in (("copies", copies), ("repeated", repeated)):
+        rows.write.parquet(f"{folder}/{name}")
+    copies, repeated = (spark.read.schema("_row bigint").parquet(f"{folder}/{name}") for name in ("copies", "repeated"))
+    kept = named.join(copies, "_row", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*documents.columns)

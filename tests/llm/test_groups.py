@@ -100,6 +100,18 @@ def test_repeated_and_missing_ids(spark, nothing):
     assert ngram_join.similar_documents(nothing).count() == 0
 
 
+def test_one_of_each_group_decides_by_row(spark, nothing):
+    words = lambda name, n=30: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, words("a")), (5, words("a")), (5, words("b")), (5, words("c") + " end"), (3, words("c")), (7, words("d")), (7, words("d")),
+            (9, words("a")), (9, words("a")), (2, ""), (2, ""), (4, None), (None, words("a")), (None, words("a"))]
+    documents = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id bigint, text string, n int").repartition(3)
+    kept = ngram_join.one_of_each_group(documents)
+    assert kept.columns == documents.columns
+    expected = [rows[i] for i in (0, 2, 4, 5, 9, 10, 11, 12, 13)]
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(expected)
+    assert ngram_join.one_of_each_group(nothing).count() == 0
+
+
 def test_groups_larger_than_a_block(spark):
     rows = [(0, i, 1, bytes([i % 7])) for i in range(60)] + [(1, 99, 1, b"x")]
     members = spark.createDataFrame(rows, "group int, node bigint, weight int, payload binary")
