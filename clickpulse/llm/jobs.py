@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm import (
     bpe,
+    collocations,
     grade_model,
+    nearest,
     ngram_join,
     packing,
     page_text,
@@ -103,3 +105,13 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of each document, and whether it is probably good."""
     documents = _table(spark, data_dir, "documents")
     return grade_model.grade_documents(documents, grade_model.train(documents, document_ratings(spark, data_dir)))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most striking phrases of each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), top=2_000)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return nearest.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
