@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import audience as A
+from clickpulse.operators import baskets
 from clickpulse.operators import cdc
 from clickpulse.operators import sales as S
 from clickpulse.operators import search as K
@@ -177,3 +178,13 @@ def user_segments(spark: SparkSession, d: str) -> DataFrame:
 def extract_page_fields(spark: SparkSession, d: str) -> DataFrame:
     """Category and first linked product ids of every stored page of the shop."""
     return K.extract_page_fields(read_table(spark, d, "shop_pages"))
+
+
+def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
+    """Pairs of products ordered in the same session, with how much more often than by chance."""
+    return baskets.pairs_in_baskets(I.orders(spark, d), "session_id", "product_id").withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
+
+
+def signup_retention(spark: SparkSession, d: str) -> DataFrame:
+    """Share of each sign-up week's users who are active in each later week."""
+    return A.signup_retention(I.history(spark, d), I.clean_log(spark, d))
