@@ -10,7 +10,7 @@ text and the join scales with the number of distinct keywords.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,41 +65,36 @@ def keyword_category_map(keywords: DataFrame, products: DataFrame, first_hits: i
     return keywords.join(best, "keyword", "left").select("keyword", "category")
 
 
-# Labels that end a category value on a product page, in the order they are cut at.
-CATEGORY_STOP_LABELS = ["Average Rating:", "Reviews:", "Price:", "ID:", "Name:", "[Home]"]
+# What a product page tells about its product, each followed by a colon.
+PAGE_LABELS = ["ID", "Name", "Price", "Category", "Average Rating", "Reviews"]
+NO_DETAILS = r"(?is)<(script|style|a)\b.*?</\1\s*>|<!--.*?-->"
+ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 
-def page_text(html: str = "html") -> F.Column:
-    """Visible text of an HTML page, one stripped piece per line: script and style
-    bodies dropped, tags as line breaks, common entities decoded."""
-    t = F.regexp_replace(F.col(html), r"(?is)<(script|style)\b.*?</\1\s*>", "\n")
-    t = F.regexp_replace(t, r"(?s)<!--.*?-->", "\n")
-    t = F.regexp_replace(t, r"<[^>]*>", "\n")
-    for ent, ch in [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-                    ("&amp;", "&")]:
-        t = F.replace(t, F.lit(ent), F.lit(ch))
-    lines = F.transform(F.split(t, "\n"), lambda x: F.trim(x))
-    return F.array_join(F.filter(lines, lambda x: x != ""), "\n")
+def page_details(html: Column) -> Column:
+    """The labelled values of a page, as an array of (label, value) in page order.
+
+    A value ends at the next label or at the end of its element. Links aren't values.
+    """
+    text = F.regexp_replace(F.regexp_replace(html, NO_DETAILS, "\n"), r"<[^>]*>", "\n")
+    for entity, char in ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    label = rf"(?i)\b({'|'.join(PAGE_LABELS)})\s*:"
+    details = F.regexp_extract_all(text, F.lit(rf"{label}\s*((?:(?!{label})[^\n])*)"), F.lit(0))
+    return F.transform(details, lambda d: F.struct(
+        F.lower(F.trim(F.substring_index(d, ":", 1), F.lit(" \n"))).alias("label"),
+        F.trim(F.regexp_replace(d, r"(?s)^[^:]*:\s*", "")).alias("value")))
 
 
 def extract_page_fields(pages: DataFrame, max_products: int = 5) -> DataFrame:
-    """Category and linked product ids of stored product and search pages.
+    """Category and linked products of stored pages.
 
-    ``category``: the rest of the first line after ``Category:`` (any case),
-    cut before the first stop label, trimmed; NULL if absent or empty.
-    ``product_ids``: the first ``max_products`` distinct ids of
-    ``/product?id=N`` links, taken from anchor hrefs, or from anywhere in the
-    page when no anchor has one.
+    ``category`` is the page's first category, NULL if it names none.
+    ``product_ids`` are the first ``max_products`` different products that the
+    page refers to, whether by links or by a script that draws them.
     """
-    text = page_text("html")
-    raw = F.regexp_extract(text, r"(?i)Category\s*:\s*([^\n]+)", 1)
-    cut = raw
-    for stop in CATEGORY_STOP_LABELS:
-        cut = F.when(F.instr(cut, stop) > 0, F.substring_index(cut, stop, 1)).otherwise(cut)
-    category = F.when(F.trim(cut) != "", F.trim(cut))
-    in_links = F.regexp_extract_all(F.col("html"), F.lit(r"(?i)<a\b[^>]*href\s*=\s*[\"']?[^\"'>]*?/product\?id=(\d+)"), F.lit(1))
-    anywhere = F.regexp_extract_all(F.col("html"), F.lit(r"(?i)/product\?id=(\d+)"), F.lit(1))
-    ids = F.when(F.size(in_links) > 0, in_links).otherwise(anywhere)
-    ids = F.slice(F.array_distinct(F.transform(ids, lambda x: x.cast("bigint"))), 1, max_products)
-    return pages.select("page_id", "url", category.alias("category"),
-                        F.coalesce(ids, F.array().cast("array<bigint>")).alias("product_ids"))
+    named = F.filter(page_details(F.col("html")), lambda d: d["label"] == "category")
+    category = F.get(named, 0)["value"]
+    ids = F.regexp_extract_all("html", F.lit(r"(?i)/product\?id=(\d+)"), F.lit(1)).cast("array<bigint>")
+    return pages.select("page_id", "url", F.when(category != "", category).alias("category"),
+                        F.coalesce(F.slice(F.array_distinct(ids), 1, max_products), F.array().cast("array<bigint>")).alias("product_ids"))

@@ -218,7 +218,8 @@ def select_model(spark: SparkSession, d: str, regs: tuple = (0.001, 0.1, 1.0)) -
     scored = None
     for i, r in enumerate(regs):
         m = MO.logistic_pipeline(cols, r).fit(train)
-        s = MO.positive_probability(m.transform(valid), f"p{i}").select("session_id", "label", f"p{i}")
+        # Stored, so that later jobs don't carry the model.
+        s = materialize(MO.positive_probability(m.transform(valid), f"p{i}").select("session_id", "label", f"p{i}"))
         scored = s if scored is None else scored.join(s.drop("label"), "session_id")
     mean = sum(F.col(f"p{i}") for i in range(len(regs))) / F.lit(float(len(regs)))
     threshold = MO.best_threshold(scored.withColumn("probability", mean))
