@@ -66,6 +66,14 @@ def clean_access_log(raw: DataFrame, with_event_id: bool = False) -> DataFrame:
     return out.select(*CLEAN_COLUMNS, *(["event_id"] if with_event_id else []))
 
 
+def rejected_events(raw: DataFrame) -> DataFrame:
+    """The rows that ``clean_access_log`` leaves out, as they came, with the first test that each fails."""
+    has_session = F.coalesce(F.trim("session_id") != "", F.lit(False))
+    reason = (F.when(~has_session, "session").when(F.col("endpoint").isNull(), "endpoint")
+              .when(parse_event_time("timestamp").isNull(), "time"))
+    return raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
 def validation_counts(raw: DataFrame) -> DataFrame:
     """Rows surviving each successive test, in one pass over the log."""
     has_session = F.col("session_id").isNotNull()
