@@ -27,18 +27,39 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
+SLICE_IDS = 250_000
 CHUNK_SCHEMA = "id bigint, key bigint, copies bigint, chunk int, begin int, text string, head array<int>, tail array<int>"
 
 
+def _ranks(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
+
+
+@lru_cache(2)
+def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
+    """The encoding, kept by each Python worker for its later tasks."""
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=_ranks(ranks), special_tokens={})
+
+
 @lru_cache(2)
-def _encoding(ranks: bytes, pattern: str) -> tuple[tiktoken.Encoding, list[bytes]]:
-    """The encoding and the bytes of each id, kept by each Python worker for its later tasks."""
-    pairs = [line.split() for line in ranks.splitlines() if line]
-    table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    strings = [b""] * (max(table.values()) + 1)
-    for token, rank in table.items():
-        strings[rank] = token
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={}), strings
+def _strings(ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ids, one after another, and where those of each id begin (with the end last)."""
+    table = {rank: token for token, rank in _ranks(ranks).items()}
+    strings = [table.get(i, b"") for i in range(max(table) + 1)]
+    return np.frombuffer(b"".join(strings), np.uint8), np.cumsum([0, *map(len, strings)])
+
+
+def decoded_bytes(ids: np.ndarray, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of these ids, one after another, and where those of each begin (with the end last)."""
+    data, begins = _strings(ranks)
+    sizes = begins[ids + 1] - begins[ids]
+    ends = np.append(0, np.cumsum(sizes))
+    parts = [np.zeros(0, np.uint8)]
+    for start in range(0, len(ids), SLICE_IDS):
+        part = slice(start, start + SLICE_IDS)
+        at = np.repeat(begins[ids[part]] - ends[:-1][part], sizes[part]) + np.arange(ends[start], ends[min(start + SLICE_IDS, len(ids))])
+        parts.append(data[at])
+    return np.concatenate(parts), ends
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -52,7 +73,7 @@ def _encode(pieces: DataFrame, ranks: bytes, pattern: str) -> DataFrame:
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema[:-1]) + ", tokens array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, _ = _encoding(ranks, pattern)
+        encoding = _encoding(ranks, pattern)
         for batch in batches:
             ids = [encoding.encode_to_numpy(x or "", disallowed_special=()) for x in batch.column(len(kept)).to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -138,18 +159,21 @@ def encode_documents(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PA
     return short.unionByName(whole).withColumnRenamed("id", id_column)
 
 
-def decode_documents(encoded: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Add ``decoded``: the raw bytes of the ids in ``tokens``, one after another."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, strings = _encoding(ranks, pattern)
         for batch in batches:
-            tokens = batch.column("tokens")
-            flat, offsets = tokens.flatten().to_pylist(), tokens.offsets.to_pylist()
-            first = offsets[0]
-            texts = [b"".join(map(strings.__getitem__, flat[a - first : b - first]))
-                     for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+            start = 0
+            while start < len(batch):
+                offsets = batch.column("tokens").offsets.to_numpy()
+                end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_IDS, "right")) - 1)
+                part = batch.slice(start, end - start)
+                data, ends = decoded_bytes(part.column("tokens").flatten().to_numpy(), ranks)
+                texts = pa.Array.from_buffers(pa.binary(), end - start, [
+                    None, pa.py_buffer(ends[offsets[start : end + 1] - offsets[start]].astype(np.int32)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*batch.schema.names, "decoded"])
+                start = end
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{fields}, decoded binary")
