@@ -2,9 +2,11 @@
 
 Fixed patterns find assigned credentials, access keys and long hexadecimal
 strings. Beside them, source and configuration syntax is read into pairs of a
-name and a literal. A name assigned to another name stands for its last literal,
-and a literal is scored by the names that it reaches: ``k = "..."`` followed by
-``db_password = k`` marks the literal.
+name and a value: assignments, comparisons with a literal, entries of mappings and
+elements of markup. Values are literals, also in several parts, or other names.
+These are followed to their own values, before the pair or after it, and a literal
+is scored by the names that it reaches: ``k = "..."`` marks the literal if
+``db_password = k`` stands anywhere in the text.
 
 A null text is empty. Rows are scanned each for itself, whatever their ids.
 """
@@ -12,6 +14,7 @@ A null text is empty. Rows are scanned each for itself, whatever their ids.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,9 +33,14 @@ SQUARE = r"""\[[^][\n"'=;]*+(?:\[[^][\n"'=;]*+\][^][\n"'=;]*+){0,8}+\]"""
 ANGLE = r"""<[^<>\n"'=;]*+(?:<[^<>\n"'=;]*+>[^<>\n"'=;]*+){0,8}+>"""
 TYPE_WORD = rf"""&?(?:'[a-z]++\x20)?[A-Za-z_][A-Za-z_.]*+(?:{SQUARE}|{ANGLE}){{0,3}}+[?!]?"""
 TYPE = rf""":[\x20\t]*+{TYPE_WORD}(?:[\x20\t]*+\|[\x20\t]*+{TYPE_WORD}){{0,8}}+(?:[\x20\t]++=|=(?=[\x20\t]*+["']))(?![=>])"""
+QUOTED = (r"""(?:\"""(?P<long_double>[\s\S]*?)\"""|'''(?P<long_single>[\s\S]*?)'''|"""
+          r""""(?P<double>(?:[^"\\\n]++|\\.)*+)"|'(?P<single>(?:[^'\\\n]++|\\.)*+)')""")
+COMPARED = r"""[=!]==?(?=[\x20\t]*+["'])"""
 PAIR = re.compile(
-    rf"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[\x20\t]*+\]?[\x20\t]*+(?:{TYPE}|=>|:=|[=:])[\x20\t]*+"""
-    r"""(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>[^\s"',;#]++))""", re.ASCII)
+    rf"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[\x20\t]*+\]?[\x20\t]*+(?:{TYPE}|=>|:=|{COMPARED}|[=:])[\x20\t]*+"""
+    rf"""(?:{QUOTED}|(?P<bare>[^\s"',;#]++))""", re.ASCII)
+NEXT_PART = re.compile(rf"""[\x20\t]*+[+.]?[\x20\t]*+(?:\\?\n[\x20\t]*+)?[+.]?[\x20\t]*+{QUOTED}""")
+ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.-]*+)(?:\s[^<>]*+)?>\s*+(?P<text>[^<>\s]++)\s*+</", re.ASCII)
 IDENTIFIER = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
@@ -53,19 +61,40 @@ def _points(name: str) -> int:
     return sum(NAME_POINTS.get(part.lower(), 0) for part in NAME_PART.findall(name))
 
 
-def named_literals(text: str) -> set[tuple[int, int]]:
-    """The literals that reach a sensitive name, directly or through other names."""
-    literals: dict[str, tuple[int, int]] = {}
-    found = set()
+Value = tuple[str | None, list[tuple[int, int]]]
+
+
+def _pairs(text: str) -> Iterator[tuple[int, str, Value]]:
+    """Place, name and value of each pair; a value is the name that it may be, and the spans of its parts."""
     for pair in PAIR.finditer(text):
         kind = pair.lastgroup
-        value, span = pair[kind], pair.span(kind)
-        if kind == "bare" and (other := IDENTIFIER.fullmatch(value)) and other[1] in literals:
-            span = literals[other[1]]
-            value = text[slice(*span)]
-        literals[pair["name"]] = span
-        if _points(pair["name"]) >= NEEDED_POINTS and _looks_secret(value):
-            found.add(span)
+        other = IDENTIFIER.fullmatch(pair[kind]) if kind == "bare" else None
+        parts, end = [pair.span(kind)], pair.end()
+        while kind != "bare" and (part := NEXT_PART.match(text, end)) and "+" in text[end : part.start(part.lastgroup)]:
+            parts.append(part.span(part.lastgroup))
+            end = part.end()
+        yield pair.start(), pair["name"], (other and other[1], parts)
+    for element in ELEMENT.finditer(text):
+        yield element.start(), element["name"], (None, [element.span("text")])
+
+
+def named_literals(text: str) -> set[tuple[int, int]]:
+    """The literals that reach a sensitive name, directly or through other names."""
+    values: dict[str, list[tuple[int, Value]]] = {}
+    sensitive = []
+    for place, name, value in _pairs(text):
+        values.setdefault(name, []).append((place, value))
+        if _points(name) >= NEEDED_POINTS:
+            sensitive.append((place, value))
+    found: set[tuple[int, int]] = set()
+    for place, (other, parts) in sensitive:
+        seen: set[str] = set()
+        while other in values and other not in seen:  # what the name stood for there, or else what it gets later
+            seen.add(other)
+            given = values[other]
+            place, (other, parts) = given[max(0, bisect_left(given, place, key=lambda x: x[0]) - 1)]
+        if _looks_secret("".join(text[a:b] for a, b in parts)):
+            found.update(span for span in parts if span[0] < span[1])
     return found
 
 

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from clickpulse.llm import secret_scan as S
@@ -35,6 +37,30 @@ def test_typed_and_subscript_assignments(text):
     assert spans(text.format("Zx9-staple")) == [("named", "Zx9-staple")]
 
 
+@pytest.mark.parametrize(("text", "found"), [
+    ('if password == "hunter2-horse7":', ["hunter2-horse7"]),
+    ('db_password = "prefix" + "hunter2-horse7"', ["prefix", "hunter2-horse7"]),
+    ('db_password = "prefix-" + \\\n    "hunter2"', ["prefix-", "hunter2"]),
+    ('db_password = """hunter2-horse7"""', ["hunter2-horse7"]),
+    (r'db_password = "hunter2\"horse7"', [r'hunter2\"horse7']),
+    ("<password>hunter2-horse7</password>", ["hunter2-horse7"]),
+    ('db_password = k\nk = other\nother = "hunter2-horse7"', ["hunter2-horse7"]),
+    ('k = "first-value-1"\ndb_password = k\nk = "second-value-2"', ["first-value-1"]),
+    ('other = "hunter2-horse7"\nk = other\ndb_password = k', ["hunter2-horse7"]),
+    ("db_password = k\nk = db_password", []),
+    ('password != "" and colour == "hunter2-horse7"', []),
+])
+def test_syntax_around_literals(text, found):
+    assert [x for kind, x in spans(text) if kind == "named"] == found
+
+
+def test_long_texts_without_ends_take_linear_time():
+    for part in ('k = """', "password = 'a\\", "<password ", 'token = "a" + ', "a = b\nb = a\n", "x: List[", "password = k\n"):
+        began = time.process_time()
+        S.secret_spans(part * (300_000 // len(part)))
+        assert time.process_time() - began < 5, part
+
+
 def test_values_that_are_no_types():
     assert spans("auth_key: abc=1def2345") == [("named", "abc=1def2345")] and spans("auth_key: Zx9staple = x") == [("named", "Zx9staple")]
     assert spans('k: str = "hunter2-horse7"\nclient_auth: str = k\n') == [("named", "hunter2-horse7")]
