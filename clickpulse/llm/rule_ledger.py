@@ -28,12 +28,16 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "capitals": lambda m: 100 * m["n_capitals"] > 50 * m["n_letters"],
     "repeated_lines": lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"],
     "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
+    # The same for texts in any script: those without spaces between words have few and long "words", but many letters.
+    "little_text": lambda m: (m["n_words"] < 50) & (m["n_letters"] < 200),
+    "odd_words": lambda m: (m["word_chars"] < 2 * m["n_words"]) | ((m["word_chars"] > 20 * m["n_words"]) & (2 * m["n_caseless"] < m["n_letters"])),
 }
 
 # Versioned policies: the rules that reject a document.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("few_words", "repeated_words"),
-    "v1": tuple(RULES),
+    "v1": ("few_words", "repeated_words", "symbols", "capitals", "repeated_lines", "word_length"),
+    "any_script": ("little_text", "repeated_words", "symbols", "capitals", "repeated_lines", "odd_words"),
 }
 
 
@@ -85,10 +89,11 @@ def measurements(text: Column) -> Column:
         x["w"]["repeated"].cast("bigint").alias("n_repeat_words"),
         x["l"]["n"].cast("bigint").alias("n_lines"),
         F.length(F.regexp_replace(text, r"\P{Lu}+", "")).cast("bigint").alias("n_capitals"),
-        F.length(F.regexp_replace(text, r"\P{L}+", "")).cast("bigint").alias("n_letters")))[0]
+        F.length(F.regexp_replace(text, r"\P{L}+", "")).cast("bigint").alias("n_letters"),
+        F.length(F.regexp_replace(text, r"\P{Lo}+", "")).cast("bigint").alias("n_caseless")))[0]
 
 
-MEASURED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters")
+MEASURED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters", "n_caseless")
 
 
 def judged(text: Column) -> Column:

@@ -16,8 +16,8 @@ from clickpulse.session import run_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail a quality rule."""
-    return rule_ledger.accepted(docs, "v1")
+    """Drop documents that fail a quality rule, whatever their script; those without a text are among them."""
+    return rule_ledger.accepted(docs, "any_script")
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,3 +29,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {p.doc_id for p in pieces} == set(range(60))
     assert all(len(p.tokens) == p.length for p in pieces)
+
+
+def test_an_empty_table_and_repeated_rows(spark, tmp_path):
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    text = " ".join(f"word{i}" for i in range(80))
+    labels = spark.createDataFrame([(1, 1, 0), (9, 0, 1)], "doc_id bigint, quality int, toxic int")
+    for name, rows, expected in (("none", [], set()), ("same", [(1, text, "en", "s", 1)] * 3 + [(None, None, None, None, None)], {1})):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert {p.doc_id for p in corpus_pipeline.run(spark, f"{tmp_path}/{name}").collect()} == expected

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -44,6 +45,15 @@ def test_policies_and_ablation(spark):
     assert rules["few_words"] == (3, 2) and rules["capitals"] == (2, 1) and rules["symbols"] == (1, 1)
 
 
+def test_scripts_without_spaces_are_judged_by_letters(spark):
+    rng = random.Random(7)
+    prose = lambda letters: "".join("".join(rng.choices(letters, k=12)) + "。" for _ in range(60))
+    rows = [(0, prose("天地玄黃宇宙洪荒日月盈昃辰宿列張")), (1, prose("กขคงจฉชซญดตถทธนบปผพ")), (2, "天地玄黃。"), (3, "aGVsbG8x" * 400), (4, " ".join(f"word{i}" for i in range(60)))]
+    ledger = R.rule_ledger(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id for r in ledger.where(R.passes(ledger.failed, "any_script")).collect()} == {0, 1, 4}
+    assert {r.doc_id for r in ledger.where(R.passes(ledger.failed, "v1")).collect()} == {4}
+
+
 def test_plan_has_no_python(spark, documents):
     plan = R.rule_ledger(documents)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan.replace("Exchange RoundRobin", "")
