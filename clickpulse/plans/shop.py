@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import audience as A
-from clickpulse.operators import baskets
+from clickpulse.operators import baskets, capture
 from clickpulse.operators import cdc
 from clickpulse.operators import sales as S
 from clickpulse.operators import search as K
@@ -188,3 +188,13 @@ def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
 def signup_retention(spark: SparkSession, d: str) -> DataFrame:
     """Share of each sign-up week's users who are active in each later week."""
     return A.signup_retention(I.history(spark, d), I.clean_log(spark, d))
+
+
+def capture_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Compare the actions in the log with those in the change streams, and store those that one of them lacks."""
+    changes = [read_changes(spark, d, f"cdc_{name}") for name in ("cart_logs", "orders", "reviews", "search_logs")]
+    folder = run_folder(spark, "capture_audit")
+    capture.captured_actions(I.clean_log(spark, d), *changes).write.parquet(f"{folder}/actions")
+    actions = spark.read.parquet(f"{folder}/actions")
+    capture.missing_actions(actions).write.parquet(f"{folder}/missing")
+    return capture.capture_audit(actions)
