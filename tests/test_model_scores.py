@@ -1,5 +1,11 @@
 """Calibrated scores and the choice among candidates, each on its held-out sessions."""
 
+from clickpulse.operators.models import (
+    bootstrap_ensemble,
+    logistic_pipeline,
+    logistic_probability,
+    positive_probability,
+)
 from clickpulse.plans import models
 
 
@@ -11,3 +17,14 @@ def test_calibrated_scores_and_chosen_model(spark, sf_dir):
     best = max(candidates, key=lambda r: r.macro_f1)
     assert len(candidates) == 3 and [r.chosen for r in candidates].count(True) == 1
     assert next(r for r in candidates if r.chosen).macro_f1 == best.macro_f1 and len({r.threshold for r in candidates}) == 1
+
+
+def test_scores_by_columns_equal_the_fitted_pipeline(spark):
+    rows = spark.range(400).selectExpr("id AS session_id", "id % 7 * 1.5 AS a", "pmod(hash(id), 11) * 1.0 AS b", "3.0D AS flat",
+                                       "CAST(id % 7 + pmod(hash(id), 5) > 5 AS INT) AS label")
+    rows = rows.selectExpr("session_id", "CAST(a AS DOUBLE) a", "CAST(b AS DOUBLE) b", "flat", "label")
+    for scale in (True, False):
+        model = logistic_pipeline(["a", "b", "flat"], 0.01, scale=scale).fit(rows)
+        scored = positive_probability(model.transform(rows), "expected").withColumn("got", logistic_probability(model))
+        assert scored.filter("abs(expected - got) > 1e-12 OR got IS NULL").count() == 0
+        assert "UDF" not in rows.select(logistic_probability(model))._jdf.queryExecution().toString()
