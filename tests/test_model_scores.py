@@ -28,3 +28,17 @@ def test_scores_by_columns_equal_the_fitted_pipeline(spark):
         scored = positive_probability(model.transform(rows), "expected").withColumn("got", logistic_probability(model))
         assert scored.filter("abs(expected - got) > 1e-12 OR got IS NULL").count() == 0
         assert "UDF" not in rows.select(logistic_probability(model))._jdf.queryExecution().toString()
+
+
+def test_ensemble_scores_rows_without_joins(spark):
+    rows = _sessions(spark)
+    scored = bootstrap_ensemble(rows, rows, rows, ["a"], fits=3)
+    assert "Join" not in scored._jdf.queryExecution().toString()
+    assert scored.filter("probability BETWEEN 0 AND 1").count() == 300
+
+
+def test_fits_read_stored_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(models, "_gender_rows", lambda *_: (_sessions(spark), ["a"]))
+    train, valid, test, _ = models._labelled_split(spark, "")
+    assert "Window" not in train._jdf.queryExecution().toString()
+    assert (train.count() + valid.count(), test.count()) == (240, 60)
