@@ -3,6 +3,7 @@
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpulse.operators.features import scale_features
 
@@ -25,3 +26,17 @@ def test_unknown_method_is_rejected(spark):
     df = spark.createDataFrame([("a", 1.0)], "session_id string, x double")
     with pytest.raises(ValueError):
         scale_features(df, ["x"], method="minmax")
+
+
+def test_scaling_computes_its_input_before_the_result_is_read(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        seen.add(1)
+        return float(x)
+
+    rows = spark.range(10).select(F.col("id").alias("session_id"), F.udf(counted, "double")("id").alias("x"))
+    scaled = scale_features(rows, ["x"])
+    before = seen.value
+    assert scaled.count() == len(scaled.collect()) == 10
+    assert before >= 10 and seen.value == before
