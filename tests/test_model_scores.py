@@ -30,6 +30,11 @@ def test_scores_by_columns_equal_the_fitted_pipeline(spark):
         assert "UDF" not in rows.select(logistic_probability(model))._jdf.queryExecution().toString()
 
 
+def _sessions(spark):
+    return spark.range(300).selectExpr("id AS session_id", "CAST(id % 7 AS DOUBLE) AS a", "id % 5 = 0 AS is_test",
+                                       "CAST(id % 7 + pmod(hash(id), 5) > 5 AS INT) AS label")
+
+
 def test_ensemble_scores_rows_without_joins(spark):
     rows = _sessions(spark)
     scored = bootstrap_ensemble(rows, rows, rows, ["a"], fits=3)
@@ -42,3 +47,16 @@ def test_fits_read_stored_training_rows(spark, monkeypatch):
     train, valid, test, _ = models._labelled_split(spark, "")
     assert "Window" not in train._jdf.queryExecution().toString()
     assert (train.count() + valid.count(), test.count()) == (240, 60)
+
+
+def test_scored_table_builds_its_features_once(spark, monkeypatch):
+    events = spark.range(400).selectExpr(
+        "CAST(id DIV 2 AS STRING) AS session_id", "id % 2 + 1 AS page_depth", "timestamp_seconds(id * 977) AS event_time",
+        "pmod(hash(id), 3) AS search_count", "id % 2 AS cart_item_count", "CAST(id % 11 AS DOUBLE) AS last_action_elapsed",
+        "'/' AS current_state", "IF(id % 3 = 0, 'Books', 'Home') AS category", "IF(pmod(hash(id DIV 2), 2) = 0, 'F', 'M') AS gender",
+        "30 AS age", "'7' AS log_user_id")
+    built = []
+    monkeypatch.setattr(models.MD, "_prelogin_with_categories", lambda *_: built.append(1) or events)
+    monkeypatch.setattr(models.MD, "_facts", lambda *_: events)
+    assert models.score_table(spark, "").count() == 200
+    assert len(built) == 1
