@@ -1,10 +1,14 @@
 """Calibrated scores and the choice among candidates, each on its held-out sessions."""
 
+from pyspark.sql import functions as F
+
 from clickpulse.operators.models import (
     bootstrap_ensemble,
     logistic_pipeline,
     logistic_probability,
+    macro_f1,
     positive_probability,
+    search_settings,
 )
 from clickpulse.plans import models
 
@@ -60,3 +64,10 @@ def test_scored_table_builds_its_features_once(spark, monkeypatch):
     monkeypatch.setattr(models.MD, "_facts", lambda *_: events)
     assert models.score_table(spark, "").count() == 200
     assert len(built) == 1
+
+
+def test_search_scores_settings_like_the_fitted_pipelines(spark):
+    rows = _sessions(spark).withColumn("flat", F.lit(1.0)).cache()
+    settings = [{"regParam": 0.05, "elasticNetParam": 1.0}, {"regParam": 0.001, "elasticNetParam": 0.0}]
+    expected = [macro_f1(logistic_pipeline(["a", "flat"], s["regParam"], s["elasticNetParam"]).fit(rows).transform(rows)) for s in settings]
+    assert search_settings(rows, rows, ["a", "flat"], settings) == expected
