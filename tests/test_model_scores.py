@@ -1,13 +1,18 @@
 """Calibrated scores and the choice among candidates, each on its held-out sessions."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from clickpulse.operators.models import (
     bootstrap_ensemble,
+    first_rounds,
+    gbt_classifier_pipeline,
+    load_with_metadata,
     logistic_pipeline,
     logistic_probability,
     macro_f1,
     positive_probability,
+    save_with_metadata,
     search_settings,
 )
 from clickpulse.plans import models
@@ -71,3 +76,13 @@ def test_search_scores_settings_like_the_fitted_pipelines(spark):
     settings = [{"regParam": 0.05, "elasticNetParam": 1.0}, {"regParam": 0.001, "elasticNetParam": 0.0}]
     expected = [macro_f1(logistic_pipeline(["a", "flat"], s["regParam"], s["elasticNetParam"]).fit(rows).transform(rows)) for s in settings]
     assert search_settings(rows, rows, ["a", "flat"], settings) == expected
+
+
+def test_first_rounds_equal_a_shorter_fit(spark, tmp_path):
+    rows = _sessions(spark).withColumn("weight", F.lit(1.0)).repartition(2, "session_id").cache()
+    long, short = (gbt_classifier_pipeline(["a"], max_iter=n, depth=2).fit(rows) for n in (6, 3))
+    cut = PipelineModel([long.stages[0], first_rounds(long.stages[1], 3)])
+    save_with_metadata(cut, str(tmp_path), ["a"], 0.5)
+    expected = {r.session_id: r.probability for r in short.transform(rows).collect()}
+    for model in (cut, load_with_metadata(spark, str(tmp_path))[0]):
+        assert {r.session_id: r.probability for r in model.transform(rows).collect()} == expected
