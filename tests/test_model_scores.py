@@ -86,3 +86,15 @@ def test_first_rounds_equal_a_shorter_fit(spark, tmp_path):
     expected = {r.session_id: r.probability for r in short.transform(rows).collect()}
     for model in (cut, load_with_metadata(spark, str(tmp_path))[0]):
         assert {r.session_id: r.probability for r in model.transform(rows).collect()} == expected
+
+
+def test_labels_and_features_share_one_set_of_facts(spark, monkeypatch):
+    events = spark.range(400).selectExpr(
+        "CAST(id DIV 2 AS STRING) AS session_id", "id % 2 + 1 AS page_depth", "timestamp_seconds(id * 977) AS event_time",
+        "0 AS search_count", "0 AS cart_item_count", "0.0D AS last_action_elapsed", "'/' AS current_state", "'/' AS next_state",
+        "'Books' AS category", "IF(id DIV 2 % 2 = 0, 'F', 'M') AS gender", "30 AS age", "CAST(NULL AS STRING) AS log_user_id")
+    built = []
+    monkeypatch.setattr(models.MD, "_facts", lambda *_: built.append(1) or events)
+    monkeypatch.setattr(models.MD, "_categorized", lambda spark, d, facts: facts)
+    rows, _ = models._gender_rows(spark, "")
+    assert (rows.count(), len(built)) == (200, 1)
