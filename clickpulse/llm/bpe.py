@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+UNUSED = "<|unused|>"
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
 SLICE_IDS = 250_000
@@ -37,8 +38,13 @@ def _ranks(ranks: bytes) -> dict[bytes, int]:
 
 @lru_cache(2)
 def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
-    """The encoding, kept by each Python worker for its later tasks."""
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=_ranks(ranks), special_tokens={})
+    """The encoding, kept by each Python worker for its later tasks.
+
+    It has one special token, which is never allowed and so stays ordinary text. With none,
+    tiktoken's search for special tokens matches at every character.
+    """
+    table = _ranks(ranks)
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={UNUSED: max(table.values()) + 1})
 
 
 @lru_cache(2)

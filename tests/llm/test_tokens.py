@@ -51,6 +51,16 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(documents):
         assert row.tokens == library.encode_ordinary(bytes(row.decoded).decode())
 
 
+def test_encoder_searches_special_tokens_by_one_string():
+    """An encoder without special tokens looks for them at every character."""
+    encoding = bpe._encoding(vocabulary(RANKS), bpe.SPLIT_PATTERN)
+    assert encoding.special_tokens_set == {bpe.UNUSED}
+    text = f"a {bpe.UNUSED} b{bpe.UNUSED}"
+    ids = encoding.encode_to_numpy(text, disallowed_special=()).tolist()
+    assert max(ids) < encoding.max_token_value
+    assert ids == encoding.encode_ordinary(text)
+
+
 def test_long_text_is_cut_into_pieces(documents):
     from pyspark.sql import functions as F
     texts = documents.where("doc_id = 14").limit(1).selectExpr("doc_id id", "0L key", "1L copies", "text")
