@@ -1,5 +1,6 @@
 """Streams over small made-up change events and requests."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from clickpulse.sources.schemas import ACCESS_LOG, change_envelope
@@ -55,3 +56,31 @@ def test_a_session_goes_on_after_forty_days(spark, tmp_path):
         behaviour.refine_stream(spark, f"{tmp_path}/logs", f"{tmp_path}/facts", f"{tmp_path}/checkpoint").awaitTermination()
     facts = behaviour.fact_table(spark, f"{tmp_path}/facts").orderBy("event_time").collect()
     assert [r.page_depth for r in facts] == [1, 2]
+
+
+class SessionState:
+    """What the sequencer needs of a group's state, with a watermark that never passes a row."""
+
+    exists, get = False, None
+
+    def update(self, values):
+        self.exists, self.get = True, values
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+
+def test_open_rows_cost_one_data_frame_and_keep_ids_of_digits(monkeypatch):
+    frames, make = [], pd.DataFrame
+    sequence, state = behaviour.make_session_sequencer(), SessionState()
+
+    def run(event_id, second, endpoint):
+        new = make({"event_id": [event_id], "endpoint": [endpoint], "event_time": [pd.Timestamp(START + second, unit="s")], "request_time": [0.1]})
+        monkeypatch.setattr(behaviour.pd, "DataFrame", lambda *a, **k: frames.append(1) or make(*a, **k))
+        out = list(sequence(("s1",), [new], state))
+        monkeypatch.undo()
+        return [(r.event_id, r.page_depth, r.next_state) for rows in out for r in rows.itertuples()]
+
+    assert run("0012", 5, "/cart") == [("0012", 1, "/cart")]
+    assert run("0007", 0, "/search") == [("0007", 1, "/cart"), ("0012", 2, "/cart")]
+    assert len(frames) == 2
