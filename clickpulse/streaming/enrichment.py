@@ -14,20 +14,26 @@ and only at the end the changed sessions and users. So a batch that was stopped
 finds the same differences when it runs again, and a table that it had finished
 is left as it is. Requests are sorted by a hash of their session, so that a
 correction skips the parts of the files that hold other sessions.
+
+Requests are by far the largest table, so each is shuffled once in a batch: it is
+brought together with the rows of its session and of the session's users, which
+windows then carry over to it. Event ids are stored as bytes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators.logs import clean_access_log
 from clickpulse.sources.schemas import ACCESS_LOG, change_envelope
-from clickpulse.streaming.sinks import read_table, upsert_batch
+from clickpulse.streaming.sinks import read_table, read_versions, upsert_batch
 
 SLOTS = 1_024
-REQUEST = "session_id string, event_id string, event_time timestamp, endpoint string, product_id string, own_user string"
+BROADCAST_SESSIONS = 2_000_000  # as 8-byte hashes
+REQUEST = "session_id string, event_id binary, event_time timestamp, endpoint string, product_id string, own_user string"
 STORED_REQUEST = REQUEST + ", user_id string, gender string, age int, slot int"
+REQUEST_COLUMNS = ["session_id", "event_id", "event_time", "endpoint", "product_id", "own_user"]
 SESSION = "session_id string, session_user_id string, version struct<ts_ms:bigint,kafka_offset:bigint>"
 USER = "user_id string, gender string, age int, version struct<ts_ms:bigint,kafka_offset:bigint>"
 VISIT = "user_id string, session_id string"
@@ -38,7 +44,7 @@ def one_stream(log: DataFrame, session_changes: DataFrame, user_changes: DataFra
     """Requests, sessions and users as rows of one shape, with two of the three columns NULL."""
     after, version = F.col("after"), F.struct("ts_ms", "kafka_offset").alias("version")
     is_change = F.col("op").isin("c", "u", "r")
-    requests = clean_access_log(log, with_event_id=True).select("session_id", "event_id", "event_time", "endpoint", "product_id", F.col("user_id").alias("own_user"))
+    requests = clean_access_log(log, with_event_id=True).select("session_id", F.unhex("event_id").alias("event_id"), "event_time", "endpoint", "product_id", F.col("user_id").alias("own_user"))
     sessions = session_changes.where(is_change & (F.length(after.session_id) > 0)).select(
         after.session_id.alias("session_id"), after.user_id.alias("session_user_id"), version)
     users = user_changes.where(is_change & (F.length(after.user_id) > 0) & after.gender.isin("M", "F") & after.age.between(1, 120)).select(
@@ -72,10 +78,23 @@ class Enrichment:
     def __init__(self, root: str):
         self.root = root
 
-    def _stored(self, spark: SparkSession, table: str, keys: list[str], schema: str, slots: list[int] | None = None) -> DataFrame:
-        found = read_table(spark, f"{self.root}/{table}", keys, None if slots is None else F.col("slot").isin(slots))
+    def _stored(self, spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
+        found = read_table(spark, f"{self.root}/{table}", keys)
         return spark.createDataFrame([], schema) if found is None else found
 
+    def _stored_requests(self, spark: SparkSession, touched: DataFrame) -> DataFrame:
+        """The stored requests of these sessions, maybe repeated: versions differ only in what is worked out anew."""
+        found = read_versions(spark, f"{self.root}/requests")
+        if found is None:
+            return spark.createDataFrame([], REQUEST)
+        slots = [r[0] for r in touched.select(_slot()).distinct().collect()]  # at most SLOTS
+        # Sessions that share a hash with a touched one get the values that they have.
+        hashes = touched.select(F.xxhash64("session_id").alias("_hash")).distinct()
+        if hashes.count() <= BROADCAST_SESSIONS:
+            hashes = F.broadcast(hashes)
+        rows = found.where(F.col("slot").isin(slots)).select(*REQUEST_COLUMNS, F.xxhash64("session_id").alias("_hash"))
+        return rows.join(hashes, "_hash", "left_semi").drop("_hash")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, batch = batch.sparkSession, batch.persist()
         requests, new_sessions, new_users = (batch.where(f"{c} is not null").select(f"{c}.*") for c in ("request", "session", "user"))
@@ -86,15 +105,13 @@ class Enrichment:
         sessions, users = _newest(old_sessions.unionByName(new_sessions), "session_id"), _newest(old_users.unionByName(new_users), "user_id")
 
         touched = changed_sessions.select("session_id").union(visits.join(changed_users, "user_id", "left_semi").select("session_id")).distinct().persist()
-        slots = [r[0] for r in touched.select(_slot()).distinct().collect()]  # at most SLOTS
-        stored = self._stored(spark, "requests", ["session_id", "event_id"], STORED_REQUEST, slots).join(touched, "session_id", "left_semi")
-        rows = requests.unionByName(stored.select(*requests.columns)).dropDuplicates(["session_id", "event_id"])
-        named = rows.join(sessions.drop("version"), "session_id", "left").withColumn("user_id", F.coalesce("own_user", "session_user_id"))
-        enriched = named.join(users.drop("version"), "user_id", "left").select(*COLUMNS, "own_user", _slot().alias("slot"))
-
-        upsert_batch(f"{self.root}/requests", ["session_id", "event_id"], sort_by="slot")(enriched, batch_id)
         seen = requests.select(F.col("own_user").alias("user_id"), "session_id").union(changed_sessions.select("session_user_id", "session_id"))
-        fresh = seen.where("user_id is not null").distinct().join(visits, ["user_id", "session_id"], "left_anti")
+        seen = seen.where("user_id is not null").distinct()
+        people = visits.select("user_id", "session_id").union(seen).distinct().join(users.drop("version"), "user_id")
+        rows = requests.unionByName(self._stored_requests(spark, touched))
+        upsert_batch(f"{self.root}/requests", ["session_id", "event_id"], sort_by="slot", arranged=True)(
+            _enriched(rows, sessions.drop("version"), people), batch_id)
+        fresh = seen.join(visits, ["user_id", "session_id"], "left_anti")
         upsert_batch(f"{self.root}/visits", ["user_id", "session_id"])(fresh, batch_id)
         upsert_batch(f"{self.root}/sessions", ["session_id"])(_newer(new_sessions, old_sessions, "session_id"), batch_id)
         upsert_batch(f"{self.root}/users", ["user_id"])(_newer(new_users, old_users, "user_id"), batch_id)
@@ -102,6 +119,21 @@ class Enrichment:
         batch.unpersist()
 
 
+def _enriched(requests: DataFrame, sessions: DataFrame, people: DataFrame) -> DataFrame:
+    """Each request once with its user, gender and age, laid out by slot. ``people`` has a row for each user of a session."""
+    kinds = [rows.withColumn("_kind", F.lit(kind)) for kind, rows in enumerate((sessions, people.withColumnRenamed("user_id", "own_user"), requests))]
+    rows = kinds[2].unionByName(kinds[0], allowMissingColumns=True).unionByName(kinds[1], allowMissingColumns=True)
+    rows = rows.withColumn("slot", _slot()).repartitionByRange("slot")
+
+    def carried(column: str, *keys: str) -> Column:
+        so_far = Window.partitionBy("slot", *keys).orderBy("_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.first(column, ignorenulls=True).over(so_far)
+
+    named = rows.withColumn("user_id", F.coalesce("own_user", carried("session_user_id", "session_id")))
+    known = named.withColumns({c: carried(c, "session_id", "user_id") for c in ("gender", "age")})
+    return known.where("_kind = 2").dropDuplicates(["slot", "session_id", "event_id"]).select(*COLUMNS, "own_user", "slot")
+
+
 def _newer(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
     """The newest of the new rows per key, if newer than the stored one."""
     before = old.select(F.col(key).alias("_key"), F.col("version").alias("_version"))
@@ -129,4 +161,5 @@ def start(spark: SparkSession, log_dir: str, sessions_dir: str, users_dir: str,
 def enriched_events(spark: SparkSession, root: str) -> DataFrame:
     """The requests as they stand now."""
     found = read_table(spark, f"{root}/requests", ["session_id", "event_id"])
-    return (spark.createDataFrame([], STORED_REQUEST) if found is None else found).select(*COLUMNS)
+    found = spark.createDataFrame([], STORED_REQUEST) if found is None else found
+    return found.withColumn("event_id", F.lower(F.hex("event_id"))).select(*COLUMNS)

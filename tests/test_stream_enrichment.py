@@ -47,3 +47,17 @@ def test_a_batch_that_stopped_halfway_is_repeated(spark, odd_dir, tmp_path, monk
             except InterruptedError:
                 assert allowed < 4
     assert_same(enrichment.enriched_events(spark, f"{tmp_path}/store"), odd_dir, reference_sql("stream_enriched_events"))
+
+
+def test_requests_are_shuffled_once_to_find_their_user(spark):
+    # Made-up requests: one of a logged-in user, one known by its session, and one repeated without a user.
+    requests = spark.createDataFrame(
+        [("s1", b"1", None, "/", None, "u1"), ("s1", b"2", None, "/", None, None), ("s2", b"3", None, "/", None, None), ("s2", b"3", None, "/", None, None)],
+        enrichment.REQUEST)
+    sessions = spark.createDataFrame([("s1", "u2")], "session_id string, session_user_id string")
+    people = spark.createDataFrame([("u1", "s1", "F", 30), ("u2", "s1", "M", 40)], "user_id string, session_id string, gender string, age int")
+    rows = enrichment._enriched(requests, sessions, people)
+    assert sorted(tuple(r) for r in rows.select("event_id", "user_id", "gender", "age").collect()) == [
+        (b"1", "u1", "F", 30), (b"2", "u2", "M", 40), (b"3", None, None, None)]
+    assert rows._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert rows._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange ") == 1
