@@ -1,9 +1,11 @@
-"""Training jobs compute the session facts that they read several times only once."""
+"""Training jobs compute what they read several times only once."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from clickpulse.operators.features import resolve_event_category
+from clickpulse.operators.models import calibrated_probabilities
 from clickpulse.plans import models
 
 
@@ -26,3 +28,28 @@ def test_next_state_training_computes_each_fact_once(spark, monkeypatch):
     scored = {(r["session_id"], r["event_id"]) for r in models.train_next_state(spark, "").collect()}
     assert len(scored) == 4 * 5 and scored <= {(r[0], r[1]) for r in rows if r[4]}
     assert seen.value == len(rows)
+
+
+def test_categories_need_no_event_ids(spark):
+    facts = spark.createDataFrame([("s", datetime(2024, 1, 1), "1", None, None), ("s", datetime(2024, 1, 2), None, " Lamp ", None), ("s", datetime(2024, 1, 3), None, None, None)],
+                                  "session_id string, event_time timestamp, product_id string, search_keyword string, query_params string")
+    products = spark.createDataFrame([("1", "Books")], "id string, category string")
+    keywords = spark.createDataFrame([("lamp", "Home")], "keyword string, category string")
+    found = resolve_event_category(facts, products, keywords).orderBy("event_time").select("category").collect()
+    assert [r[0] for r in found] == ["Books", "Home", None]
+
+
+def test_calibrated_scores_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        seen.add(1)
+        return x
+
+    train = spark.range(200).selectExpr("cast(id as string) session_id", "cast(id % 7 as double) x", "cast(id % 7 > 3 as int) label")
+    rows = spark.range(30).selectExpr("cast(id as string) session_id", "cast(id % 7 as double) x").withColumn("x", counted("x"))
+    scored, fitted = calibrated_probabilities(train, rows, ["x"])
+    assert len(fitted) == 5 and seen.value == 30
+    assert {r["probability"] > 0.5 for r in scored.where("cast(session_id as int) % 7 > 3").collect()} == {True}
+    assert seen.value == 30
